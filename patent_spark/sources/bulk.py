@@ -68,15 +68,19 @@ def distinct_profile(df: DataFrame, target: int = 20) -> DataFrame:
     return long.withColumn("chosen", best)
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++, relative error ``rsd``) and exact null flags per column.
-
-    One aggregation pass with bounded memory per task, suitable for the
-    largest tables.
+def approx_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct counts (HLL sketches) and exact null flags per column.
+
+    One aggregation pass with a fixed-size sketch per column and task
+    (``2^lg_config_k`` registers; relative standard error about
+    ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default). Small
+    cardinalities are counted exactly by the sketch's list mode. NULLs are
+    not counted.
     """
     aggs = []
     for c in df.columns:
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d__{c}"))
+        sketch = F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"d__{c}"))
         aggs.append(F.max(F.col(c).isNull()).alias(f"z__{c}"))
     wide = df.agg(*aggs)
     rows = F.array(*[

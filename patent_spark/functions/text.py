@@ -25,13 +25,40 @@ def has_all(toks: Column, terms) -> Column:
     return F.size(F.array_except(F.array(*[F.lit(t) for t in terms]), toks)) == 0
 
 
-def phrase_starts(toks: Column, phrase: list[str]) -> Column:
-    """1-based start positions where ``phrase`` occurs as consecutive tokens."""
+def phrase_count(toks: Column, phrase: list[str]) -> Column:
+    """Number of start positions where ``phrase`` occurs as consecutive tokens.
+
+    One left fold over the tokens keeps the last ``len(phrase)`` tokens, so
+    the token array is read once per row.
+    """
     k = len(phrase)
-    idx = F.sequence(F.lit(1), F.greatest(F.size(toks) - k + 1, F.lit(0)))
     target = F.array(*[F.lit(t) for t in phrase])
+    init = F.struct(F.array().cast("array<string>").alias("w"), F.lit(0).alias("c"))
+
+    def step(acc, x):
+        grown = F.concat(acc["w"], F.array(x))
+        w = F.when(F.size(grown) > k, F.slice(grown, 2, k)).otherwise(grown)
+        return F.struct(w.alias("w"), (acc["c"] + F.when(w == target, 1).otherwise(0)).alias("c"))
+
+    return F.aggregate(toks, init, step, lambda acc: acc["c"])
+
+
+def first_followed_by(toks: Column, a: str, b: str, n: int) -> Column:
+    """Smallest 1-based position ``i`` with token ``a`` at ``i`` and ``b`` at some ``j``, ``i < j <= i + n``.
+
+    One left fold keeps the positions of ``a`` among the last ``n`` tokens;
+    NULL when there is no such pair.
+    """
+    init = F.struct(F.lit(0).alias("j"), F.array().cast("array<int>").alias("recent"),
+                    F.lit(None).cast("int").alias("best"))
 
-    def at(i):
-        return F.slice(toks, i, k) == target
+    def step(acc, x):
+        j = acc["j"] + 1
+        recent = F.filter(acc["recent"], lambda p: p >= j - n)
+        hit = (x == b) & (F.size(recent) > 0)
+        best = F.when(hit, F.least(F.coalesce(acc["best"], F.array_min(recent)), F.array_min(recent))).otherwise(
+            acc["best"])
+        recent = F.when(x == a, F.concat(recent, F.array(j))).otherwise(recent)
+        return F.struct(j.alias("j"), recent.alias("recent"), best.alias("best"))
 
-    return F.filter(F.when(F.size(toks) >= k, idx).otherwise(F.array().cast("array<int>")), at)
+    return F.aggregate(toks, init, step, lambda acc: acc["best"])

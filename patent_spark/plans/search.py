@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patent_spark.functions import columns as C
-from patent_spark.functions.text import phrase_starts, tokens
+from patent_spark.functions.text import first_followed_by, phrase_count, tokens
 from patent_spark.sources import search_hits as H
 from patent_spark.sources.tables import read_table
 
@@ -156,15 +156,25 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_search(spark: SparkSession, data_dir: str, any_of=("signal", "layer"),
                 variants=("signals", "layers"), none_of=("toza",)) -> DataFrame:
-    """Documents whose title or abstract holds any of the terms (or their variants) and none of the excluded."""
-    docs = documents(spark, data_dir).select("guid_norm", tokens("abstract_tagged").alias("_a"))
-    titles = _hits(spark, data_dir).groupBy(C.normalize_guid("guid").alias("guid_norm")).agg(
-        F.array_distinct(F.flatten(F.collect_set(tokens("inventionTitle")))).alias("_t"))
-    toks = F.array_union(F.array_distinct(F.col("_a")), F.coalesce(F.col("_t"), F.array().cast("array<string>")))
+    """Documents whose title or abstract holds any of the terms (or their variants) and none of the excluded.
+
+    Each text is tokenised once and reduced right away to the query terms
+    it holds; the rest of the test runs on those small arrays.
+    """
     fold = dict(zip(variants, any_of))
-    wanted = list(any_of) + list(variants)
-    folded = F.transform(F.array_intersect(toks, F.array(*[F.lit(t) for t in wanted])),
-                         lambda t: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in fold.items() for x in kv]), t), t))
+    query = list(dict.fromkeys([*any_of, *variants, *none_of]))
+
+    def held(text):
+        return F.array_distinct(F.filter(tokens(text), lambda t: t.isin(*query)))
+
+    docs = documents(spark, data_dir).select("guid_norm", held("abstract_tagged").alias("_a"))
+    titles = _hits(spark, data_dir).select(C.normalize_guid("guid").alias("guid_norm"),
+                                           F.explode(held("inventionTitle")).alias("_w"))
+    titles = titles.groupBy("guid_norm").agg(F.collect_set("_w").alias("_t"))
+    toks = F.array_union(F.col("_a"), F.coalesce(F.col("_t"), F.array().cast("array<string>")))
+    mapping = F.create_map(*[F.lit(x) for kv in fold.items() for x in kv])
+    wanted = F.array(*[F.lit(t) for t in [*any_of, *variants]])
+    folded = F.transform(F.array_intersect(toks, wanted), lambda t: F.coalesce(F.element_at(mapping, t), t))
     rows = docs.join(titles, "guid_norm", "left").select(
         "guid_norm", F.size(F.array_distinct(folded)).cast("int").alias("n_matched"),
         F.arrays_overlap(toks, F.array(*[F.lit(t) for t in none_of])).alias("_excluded"))
@@ -175,20 +185,14 @@ def term_search(spark: SparkSession, data_dir: str, any_of=("signal", "layer"),
 def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "plurality of") -> DataFrame:
     """Documents whose abstract holds the phrase as consecutive tokens, with the number of occurrences."""
     words = phrase.lower().split()
-    docs = documents(spark, data_dir).select("guid_norm", tokens("abstract_tagged").alias("_a"))
-    rows = docs.select("guid_norm", F.size(phrase_starts(F.col("_a"), words)).cast("int").alias("n_occurrences"))
+    docs = documents(spark, data_dir)
+    rows = docs.select("guid_norm", phrase_count(tokens("abstract_tagged"), words).cast("int").alias("n_occurrences"))
     return rows.filter(F.col("n_occurrences") > 0)
 
 
 def proximity_search(spark: SparkSession, data_dir: str, a: str = "signal", b: str = "layer", n: int = 4) -> DataFrame:
     """Documents where term ``a`` is followed by ``b`` within ``n`` tokens; the first such position of ``a``."""
-    docs = documents(spark, data_dir).select("guid_norm", tokens("abstract_tagged").alias("_a"))
-    idx = F.sequence(F.lit(1), F.greatest(F.size("_a"), F.lit(1)))
-
-    def follows(i):
-        window = F.slice(F.col("_a"), i + 1, n)
-        return (F.get(F.col("_a"), i - 1) == a) & F.array_contains(window, b)
-
-    hits = F.filter(F.when(F.size("_a") > 0, idx).otherwise(F.array().cast("array<int>")), follows)
-    return docs.select("guid_norm", F.array_min(hits).cast("int").alias("first_position")).filter(
+    docs = documents(spark, data_dir)
+    first = first_followed_by(tokens("abstract_tagged"), a.lower(), b.lower(), n)
+    return docs.select("guid_norm", first.cast("int").alias("first_position")).filter(
         F.col("first_position").isNotNull())

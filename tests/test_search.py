@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same
 from patent_spark.functions import columns as C
-from patent_spark.functions.text import phrase_starts, tokens
+from patent_spark.functions.text import first_followed_by, phrase_count, tokens
 from patent_spark.plans import search as jobs
 from patent_spark.sources.search_hits import split_inventors
 
@@ -39,9 +39,28 @@ def test_split_inventors_names(spark):
 
 
 def test_phrase_and_tokens(spark):
-    df = spark.createDataFrame([("A plurality of x, plurality OF y; plurality",)], "t string")
-    row = df.select(tokens("t").alias("k")).select(phrase_starts(F.col("k"), ["plurality", "of"])).first()
-    assert row[0] == [2, 5]
+    df = spark.createDataFrame([("A plurality of x, plurality OF y; plurality",), ("of",), (None,)], "t string")
+    got = [r[0] for r in df.select(phrase_count(tokens("t"), ["plurality", "of"])).collect()]
+    assert got == [2, 0, 0]
+
+
+def _brute_first(toks, a, b, n):
+    for i, t in enumerate(toks):
+        if t == a and b in toks[i + 1:i + 1 + n]:
+            return i + 1
+    return None
+
+
+def test_proximity_equals_brute_force(spark):
+    import random
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choice(["signal", "layer", "x", "y"]) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
+    df = spark.createDataFrame([(t,) for t in texts] + [("signal signal",)], "t string")
+    got = [r[0] for r in df.select(first_followed_by(tokens("t"), "signal", "layer", 4)).collect()]
+    want = [_brute_first(t.split(), "signal", "layer", 4) for t in texts] + [None]
+    assert got == want
+    same = spark.createDataFrame([("signal x signal",)], "t string")
+    assert same.select(first_followed_by(tokens("t"), "signal", "signal", 4)).first()[0] == 1
 
 
 def test_results_page_is_exact_slice(spark, mid_dir):
@@ -55,3 +74,20 @@ def test_results_page_is_exact_slice(spark, mid_dir):
                                   "class_pattern_search", "term_search", "phrase_search", "proximity_search"])
 def test_jobs_run_on_odd_rows(spark, odd_dir, name):
     getattr(jobs, name)(spark, odd_dir).collect()
+
+
+def test_term_search_equals_brute_force(spark, mid_dir):
+    import re
+    docs = {r.guid_norm: r.abstract_tagged for r in jobs.documents(spark, mid_dir).collect()}
+    titles = {}
+    for r in spark.read.parquet(f"{mid_dir}/search_hit.parquet").select("guid", "inventionTitle").collect():
+        g = r.guid if "-" in r.guid else re.sub(r"^([^0-9]*)([0-9]+)", r"\1-\2-", r.guid)
+        titles.setdefault(g, set()).update(re.findall(r"[^\W_]+", (r.inventionTitle or "").lower()))
+    want = {}
+    for g, text in docs.items():
+        toks = set(re.findall(r"[^\W_]+", text.lower())) | titles.get(g, set())
+        hit = {t.rstrip("s") for t in toks & {"signal", "layer", "signals", "layers"}}
+        if hit and "toza" not in toks:
+            want[g] = len(hit)
+    got = {r.guid_norm: r.n_matched for r in jobs.term_search(spark, mid_dir).collect()}
+    assert got == want

@@ -11,6 +11,7 @@ from patent_spark.functions import columns as C
 from patent_spark.functions.text import tokens
 from patent_spark.operators import stats, timeline
 from patent_spark.sources import exam_records as X
+from patent_spark.sources.files import export
 from patent_spark.sources.tables import new_output_dir, read_table
 
 
@@ -172,8 +173,7 @@ def grouped_export(spark: SparkSession, data_dir: str, output: str | None = None
     path = output or new_output_dir(spark, "grouped_export")
     rows = build_application_inventors(spark, data_dir).select(
         *EXPORT_COLUMNS, F.coalesce(F.col("art_unit"), F.lit("NA")).alias("file_group"))
-    rows.write.mode("overwrite").partitionBy("file_group").option("header", True).option(
-        "nullValue", "NA").option("compression", "gzip").csv(path)
+    export(rows, path, fmt="csv", by="file_group")
     return rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patent_spark.functions import columns as C
 from patent_spark.operators import cohorts, contrast, stats
-from patent_spark.sources.tables import new_output_dir, read_table
+from patent_spark.sources.tables import checkpointed, new_output_dir, read_table
 
 
 def _t(spark, data_dir, name):
@@ -168,7 +168,7 @@ def cumulative_class_profile(spark: SparkSession, data_dir: str, k: int = 20) ->
     every field's summed female share by the same number of countries, so
     it orders by that sum.
     """
-    prof = class_profile_by_country(spark, data_dir)
+    prof = checkpointed(class_profile_by_country(spark, data_dir))
     ranked = (
         prof.groupBy("class_id").agg(F.sum(F.when(F.col("grp") == "female", F.col("share")).otherwise(0.0)).alias("s"))
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("s"), "class_id")))

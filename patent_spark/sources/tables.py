@@ -72,3 +72,18 @@ def ensure_local_dir(path: str) -> None:
     """Create ``path`` when it is a plain local path (no URI scheme)."""
     if "://" not in path and not path.startswith("file:"):
         os.makedirs(path, exist_ok=True)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For intermediates that a job uses several times: the rows are computed
+    once (persisted while the checkpoint is written to the session's
+    checkpoint folder) and later uses read the checkpoint files, so
+    neither a second use nor a lost executor recomputes the inputs.
+    """
+    work_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patent_spark.functions.columns import fill_country, pad_fips
+from patent_spark.functions.columns import fill_country, pad_fips, weighted_probability
 
 
 def _cols(cols) -> list[str]:
@@ -198,3 +198,46 @@ def nest_children(parent: DataFrame, key: str, children: dict[str, DataFrame]) -
 def pending_keys(wanted: DataFrame, landed: DataFrame, on) -> DataFrame:
     """Rows of ``wanted`` whose key has not landed yet (anti-join)."""
     return wanted.join(landed.select(*_cols(on)), _cols(on), "left_anti")
+
+
+def entity_rollup(facts: DataFrame, entity: str, doc: str, date: str, partner: str | None = None) -> DataFrame:
+    """Per entity: distinct documents, first and last date, distinct years, and distinct partners.
+
+    ``partner`` names a column of co-members (for example co-inventors)
+    whose distinct values are counted.
+    """
+    aggs = [F.count_distinct(doc).alias("n_docs"), F.min(date).alias("first_date"), F.max(date).alias("last_date"),
+            F.count_distinct(F.year(date)).alias("years_active")]
+    if partner:
+        aggs.append(F.count_distinct(partner).alias("n_partners"))
+    return facts.groupBy(entity).agg(*aggs)
+
+
+def cohort_counts(df: DataFrame, by: Sequence[str], distinct: Sequence[str]) -> DataFrame:
+    """Rows and distinct values of each ``distinct`` column per group."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
+                               *[F.count_distinct(c).alias(f"n_{c}") for c in distinct])
+
+
+def new_entrants(facts: DataFrame, entity: str, date: str, group: str | None = None) -> DataFrame:
+    """Entities counted in the year they first appear (per group when given)."""
+    keys = [entity] + ([group] if group else [])
+    first = facts.groupBy(*keys).agg(F.min(F.year(date)).alias("year"))
+    return first.groupBy("year", *([group] if group else [])).agg(F.count(F.lit(1)).alias("n_new"))
+
+
+def score_by_dictionary(df: DataFrame, key: Column, dictionary: DataFrame, dict_key: str,
+                        sources: Sequence[tuple[str, str]], default: float | None = None) -> DataFrame:
+    """Look a normalised key up in a probability dictionary and combine its sources.
+
+    ``sources`` lists ``(count column, probability column)`` pairs of the
+    dictionary; the result ``prob`` is their count-weighted mean over
+    sources with both values, ``default`` (or NULL) when the key is missing
+    or no source has both. The dictionary is joined, so it may be large.
+    """
+    scored = dictionary.select(F.col(dict_key).alias("_key"),
+                               weighted_probability([c for c, _ in sources], [p for _, p in sources]).alias("prob"))
+    out = df.withColumn("_key", key).join(scored, "_key", "left").drop("_key")
+    if default is not None:
+        out = out.withColumn("prob", F.coalesce(F.col("prob"), F.lit(default)))
+    return out

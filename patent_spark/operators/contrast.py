@@ -155,3 +155,60 @@ def group_profile(df: DataFrame, group: str, metrics: dict[str, Column], a: str,
         F.col("vb").alias(f"value_{b_name}"),
         (F.col("va") - F.col("vb")).alias("difference"),
     )
+
+
+def cumulative_profile(profile: DataFrame, segment: str, group: str, category: str, share: str,
+                       focus: str, other: str, k: int = 20) -> DataFrame:
+    """Running shares of the top ``k`` categories, ranked by the ``focus`` group's mean share over segments.
+
+    ``profile`` holds ``(segment, group, category, share)``; absent cells
+    count as 0. Every category's focus share summed over segments ranks the
+    categories (dividing by the number of segments would not change the
+    order). One row per (segment, rank) with ``cum_<focus>``, ``cum_<other>``
+    and ``gap``; the slots per segment are generated from ``k``, and the
+    ranked list (at most ``k`` rows) is broadcast.
+    """
+    ranked = (
+        profile.groupBy(category).agg(
+            F.sum(F.when(F.col(group) == focus, F.col(share)).otherwise(0.0)).alias("_s"))
+        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("_s"), category)))
+        .filter(F.col("rank") <= k).select("rank", category)
+    )
+    slots = profile.select(segment).distinct().select(segment, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
+    cells = profile.groupBy(segment, category).agg(
+        F.sum(F.when(F.col(group) == focus, F.col(share))).alias("_f"),
+        F.sum(F.when(F.col(group) == other, F.col(share))).alias("_o"))
+    grid = slots.join(F.broadcast(ranked), "rank", "inner").join(cells, [segment, category], "left")
+    w = Window.partitionBy(segment).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    out = grid.select(
+        segment, F.col("rank").cast("int").alias("rank"), category,
+        F.sum(F.coalesce(F.col("_f"), F.lit(0.0))).over(w).alias(f"cum_{focus}"),
+        F.sum(F.coalesce(F.col("_o"), F.lit(0.0))).over(w).alias(f"cum_{other}"),
+    )
+    return out.withColumn("gap", F.col(f"cum_{focus}") - F.col(f"cum_{other}"))
+
+
+def class_highlights(df: DataFrame, category: str, group: str, a: str, b: str, k: int = 10) -> DataFrame:
+    """Categories at both ends of the count difference ``n_b - n_a``, and the most shared ones.
+
+    Lists: ``more_b`` (largest ``n_b - n_a``), ``more_a`` (largest
+    ``n_a - n_b``) and ``shared`` (lowest ``|n_b - n_a| - (n_a + n_b)``), each
+    the top ``k`` with ties by category; the rankings run over the
+    per-category counts only.
+    """
+    counts = df.groupBy(category).agg(F.count_if(F.col(group) == a).alias("n_a"),
+                                      F.count_if(F.col(group) == b).alias("n_b"))
+    lists = {
+        "more_b": F.col("n_b") - F.col("n_a"),
+        "more_a": F.col("n_a") - F.col("n_b"),
+        "shared": (F.col("n_a") + F.col("n_b")) - F.abs(F.col("n_b") - F.col("n_a")),
+    }
+    parts = []
+    for name, score in lists.items():
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(score.desc(), category)))
+        parts.append(ranked.filter(F.col("rank") <= k).select(F.lit(name).alias("list"), F.col("rank").cast("int"),
+                                                              category, "n_a", "n_b"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -211,29 +211,3 @@ def combine_sets(sets: dict[str, DataFrame], label: str = "source", distinct_on:
     if distinct_on:
         return out.select(*distinct_on).distinct()
     return out
-
-
-def entity_rollup(facts: DataFrame, entity: str, doc: str, date: str, partner: str | None = None) -> DataFrame:
-    """Per entity: distinct documents, first and last date, distinct years, and distinct partners.
-
-    ``partner`` names a column of co-members (for example co-inventors)
-    whose distinct values are counted.
-    """
-    aggs = [F.count_distinct(doc).alias("n_docs"), F.min(date).alias("first_date"), F.max(date).alias("last_date"),
-            F.count_distinct(F.year(date)).alias("years_active")]
-    if partner:
-        aggs.append(F.count_distinct(partner).alias("n_partners"))
-    return facts.groupBy(entity).agg(*aggs)
-
-
-def cohort_counts(df: DataFrame, by: Sequence[str], distinct: Sequence[str]) -> DataFrame:
-    """Rows and distinct values of each ``distinct`` column per group."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
-                               *[F.count_distinct(c).alias(f"n_{c}") for c in distinct])
-
-
-def new_entrants(facts: DataFrame, entity: str, date: str, group: str | None = None) -> DataFrame:
-    """Entities counted in the year they first appear (per group when given)."""
-    keys = [entity] + ([group] if group else [])
-    first = facts.groupBy(*keys).agg(F.min(F.year(date)).alias("year"))
-    return first.groupBy("year", *([group] if group else [])).agg(F.count(F.lit(1)).alias("n_new"))

@@ -77,16 +77,32 @@ def name_dictionary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Given-name key, dictionary probability, office-flag probability and combined label per inventor."""
     inv = _t(spark, data_dir, "inventor").select(F.col("id").alias("inventor_id"),
                                                  C.name_key("name_first").alias("given"), "male_flag")
-    names = _t(spark, data_dir, "name_score")
-    scored = names.select(
-        F.col("id").alias("given"),
-        C.weighted_probability(["count_registry", "count_social"],
-                               ["prob_fem_registry", "prob_fem_social"]).alias("prob_fem"))
-    out = inv.join(scored, "given", "left").withColumn("pred_office", C.flag_probability("male_flag"))
+    sources = [("count_registry", "prob_fem_registry"), ("count_social", "prob_fem_social")]
+    scored = cohorts.score_by_dictionary(inv, F.col("given"), _t(spark, data_dir, "name_score"), "id", sources)
+    out = scored.withColumnRenamed("prob", "prob_fem").withColumn("pred_office", C.flag_probability("male_flag"))
     return out.select("inventor_id", "given", "prob_fem", "pred_office",
                       C.label_with_fallback("pred_office", "prob_fem").alias("label"))
 
 
+NAME_DICTIONARY_SCORES_SQL = r"""
+WITH i AS (
+  SELECT id AS inventor_id, male_flag,
+         regexp_replace(lower(coalesce(name_first, '')), '^([a-z-]{0,6}[.-])+ | +.*', '', 'g') AS g FROM inventor),
+k AS (SELECT inventor_id, male_flag, upper(substr(g, 1, 1)) || substr(g, 2) AS given FROM i),
+s AS (
+  SELECT id,
+         (CASE WHEN count_registry IS NOT NULL AND prob_fem_registry IS NOT NULL THEN count_registry * prob_fem_registry ELSE 0 END
+          + CASE WHEN count_social IS NOT NULL AND prob_fem_social IS NOT NULL THEN count_social * prob_fem_social ELSE 0 END)
+         / nullif(CASE WHEN count_registry IS NOT NULL AND prob_fem_registry IS NOT NULL THEN count_registry ELSE 0 END
+          + CASE WHEN count_social IS NOT NULL AND prob_fem_social IS NOT NULL THEN count_social ELSE 0 END, 0) AS prob_fem
+  FROM name_score)
+SELECT k.inventor_id, k.given, s.prob_fem, coalesce(1 - k.male_flag, 0.5) AS pred_office,
+       CASE WHEN coalesce(1 - k.male_flag, 0.5) = 1 THEN 'F' WHEN coalesce(1 - k.male_flag, 0.5) = 0 THEN 'M'
+            WHEN s.prob_fem > 0.5 THEN 'F' WHEN s.prob_fem < 0.5 THEN 'M' ELSE 'U' END AS label
+FROM k LEFT JOIN s ON s.id = k.given
+"""
+
+
 def nested_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patent with sorted lists of its inventors, assignees and CPC groups."""
     patents = _t(spark, data_dir, "patent").select(F.col("id").alias("patent_id"), "date", "title")
@@ -169,25 +185,8 @@ def cumulative_class_profile(spark: SparkSession, data_dir: str, k: int = 20) ->
     it orders by that sum.
     """
     prof = checkpointed(class_profile_by_country(spark, data_dir))
-    ranked = (
-        prof.groupBy("class_id").agg(F.sum(F.when(F.col("grp") == "female", F.col("share")).otherwise(0.0)).alias("s"))
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("s"), "class_id")))
-        .filter(F.col("rank") <= k).select("rank", "class_id")
-    )
-    countries = prof.select("country").distinct()
-    slots = countries.select("country", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
-    cells = prof.groupBy("country", "class_id").agg(
-        F.sum(F.when(F.col("grp") == "female", F.col("share"))).alias("sf"),
-        F.sum(F.when(F.col("grp") == "other", F.col("share"))).alias("so"))
-    # ranked holds at most k rows
-    grid = slots.join(F.broadcast(ranked), "rank", "inner").join(cells, ["country", "class_id"], "left")
-    w = Window.partitionBy("country").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    out = grid.select(
-        "country", F.col("rank").cast("int").alias("rank"), "class_id",
-        F.sum(F.coalesce(F.col("sf"), F.lit(0.0))).over(w).alias("cum_female"),
-        F.sum(F.coalesce(F.col("so"), F.lit(0.0))).over(w).alias("cum_other"),
-    )
-    return out.withColumn("gap", F.col("cum_female") - F.col("cum_other"))
+    return contrast.cumulative_profile(prof, "country", "grp", "class_id", "share", "female", "other", k).select(
+        "country", "rank", "class_id", "cum_female", "cum_other", "gap")
 
 
 def last_known_location(spark: SparkSession, data_dir: str) -> DataFrame:

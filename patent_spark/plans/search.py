@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patent_spark.functions import columns as C
 from patent_spark.functions.text import first_followed_by, phrase_count, tokens
+from patent_spark.operators import contrast
 from patent_spark.sources import search_hits as H
 from patent_spark.sources.tables import read_table
 
@@ -113,23 +114,9 @@ def class_highlights(spark: SparkSession, data_dir: str, a: str = "inventor-a",
     hits = _hits(spark, data_dir).filter(F.col("search_label").isin(a, b))
     one = hits.groupBy("search_label", C.normalize_guid("guid").alias("guid_norm")).agg(
         F.first("cpcInventiveFlattened", ignorenulls=True).alias("cpc"))
-    counts = one.select("search_label", C.main_class("cpc").alias("main_class")).filter(
-        F.col("main_class").isNotNull() & (F.col("main_class") != "")).groupBy("main_class").agg(
-        F.count_if(F.col("search_label") == a).alias("n_a"), F.count_if(F.col("search_label") == b).alias("n_b"))
-    lists = {
-        "more_b": F.col("n_b") - F.col("n_a"),
-        "more_a": F.col("n_a") - F.col("n_b"),
-        "shared": -(F.abs(F.col("n_b") - F.col("n_a")) - (F.col("n_a") + F.col("n_b"))),
-    }
-    parts = []
-    for name, score in lists.items():
-        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(score.desc(), "main_class")))
-        parts.append(ranked.filter(F.col("rank") <= k).select(F.lit(name).alias("list"), F.col("rank").cast("int"),
-                                                              "main_class", "n_a", "n_b"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    classes = one.select("search_label", C.main_class("cpc").alias("main_class")).filter(
+        F.col("main_class").isNotNull() & (F.col("main_class") != ""))
+    return contrast.class_highlights(classes, "main_class", "search_label", a, b, k)
 
 
 def _codes(col: str):

@@ -15,6 +15,7 @@ CASES = [
     (jobs.cohort_counts, jobs.COHORT_COUNTS_SQL),
     (jobs.new_entrants_by_year, jobs.NEW_ENTRANTS_BY_YEAR_SQL),
     (jobs.location_cleanup, jobs.LOCATION_CLEANUP_SQL),
+    (jobs.name_dictionary_scores, jobs.NAME_DICTIONARY_SCORES_SQL),
 ]
 
 

@@ -104,3 +104,20 @@ def test_other_exam_jobs_run(spark, small_dir):
                 jobs.numeric_summary, jobs.timing_correlation_matrix, jobs.approx_first_action_quantiles,
                 jobs.min_match_search):
         job(spark, small_dir).collect()
+
+
+def test_correlation_matrix_equals_numpy(spark, mid_dir):
+    import math
+
+    import numpy as np
+    summ = jobs.build_timing_summary(spark, mid_dir).toPandas()
+    got = {(r.x, r.y): (r.n, r.r) for r in jobs.timing_correlation_matrix(spark, mid_dir).collect()}
+    cols = ["initial_classification_days", "art_unit_days", "first_action_days", "mean_action_days", "rounds"]
+    for x in cols:
+        for y in cols:
+            d = summ[list(dict.fromkeys([x, y]))].dropna().astype(float)
+            a, b = d[x].to_numpy(), d[y].to_numpy()
+            want = None if len(d) < 2 or a.std() == 0 or b.std() == 0 else float(np.corrcoef(a, b)[0, 1])
+            n, r = got[(x, y)]
+            assert n == len(d)
+            assert (r is None and want is None) or math.isclose(r, want, abs_tol=1e-9), (x, y, r, want)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime join
-# selection, partition coalescing and skew splitting) and no web UI.
+# selection, partition coalescing and skew splitting), streaming state kept
+# in RocksDB (spills to local disk, so de-duplication state can outgrow
+# memory) and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

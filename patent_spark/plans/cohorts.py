@@ -33,7 +33,7 @@ def inventor_patent_facts(spark: SparkSession, data_dir: str, output: str | None
     the joins.
     """
     path = output or new_output_dir(spark, "inventor_patent_facts")
-    build_inventor_patent_facts(spark, data_dir).write.mode("overwrite").parquet(path)
+    build_inventor_patent_facts(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -39,8 +39,8 @@ def exam_record_ingest(spark: SparkSession, data_dir: str, output: str | None =
     base = output or new_output_dir(spark, "exam_record_ingest")
     records = _records(spark, data_dir)
     _, rejected = X.split_records(records)
-    rejected.write.mode("overwrite").parquet(f"{base}/rejects")
-    X.application_table(X.current_records(records)).write.mode("overwrite").parquet(f"{base}/applications")
+    rejected.write.mode("errorifexists").parquet(f"{base}/rejects")
+    X.application_table(X.current_records(records)).write.mode("errorifexists").parquet(f"{base}/applications")
     return spark.read.parquet(f"{base}/applications")
 
 
@@ -68,7 +68,7 @@ FROM r WHERE rn = 1
 def exam_event_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one event row per stored history entry of each current record; return it as read back."""
     path = output or new_output_dir(spark, "exam_event_table")
-    X.event_rows(current(spark, data_dir)).write.mode("overwrite").parquet(path)
+    X.event_rows(current(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -156,7 +156,7 @@ def build_application_inventors(spark: SparkSession, data_dir: str) -> DataFrame
 def application_inventors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the application-inventor table (inventors with application facts and timings); return it."""
     path = output or new_output_dir(spark, "application_inventors")
-    build_application_inventors(spark, data_dir).write.mode("overwrite").parquet(path)
+    build_application_inventors(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

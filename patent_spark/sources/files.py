@@ -81,8 +81,11 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType | str | No
 
 
 def export(df: DataFrame, path: str, fmt: str = "csv", by: str | None = None, compression: str = "gzip",
-           mode: str = "overwrite") -> None:
-    """Save rows as CSV (header, ``NA`` for NULL) or JSON lines, one folder per value of ``by``."""
+           mode: str = "errorifexists") -> None:
+    """Save rows as CSV (header, ``NA`` for NULL) or JSON lines, one folder per value of ``by``.
+
+    By default an existing folder is an error; pass ``mode="overwrite"`` to replace it.
+    """
     writer = df.write.mode(mode).option("compression", compression)
     if by:
         writer = writer.partitionBy(by)

@@ -42,3 +42,19 @@ def test_cumulative_profile_runs_to_k(spark, small_dir):
     out = jobs.cumulative_class_profile(spark, small_dir, k=5)
     per_country = out.groupBy("country").count().collect()
     assert per_country and all(r["count"] <= 5 for r in per_country)
+
+
+def test_distinct_partners_exact_with_large_teams(spark, mid_dir):
+    from patent_spark.operators.cohorts import distinct_partners
+    links = spark.read.parquet(f"{mid_dir}/patent_inventor.parquet").select("patent_id", "inventor_id")
+    rows = links.distinct().collect()
+    teams = {}
+    for r in rows:
+        teams.setdefault(r.patent_id, set()).add(r.inventor_id)
+    want = {}
+    for r in rows:
+        want.setdefault(r.inventor_id, set()).update(teams[r.patent_id] - {r.inventor_id})
+    want = {k: len(v) for k, v in want.items()}
+    for limit in (2, 3, 1000):  # small limits send most teams down the large-team path
+        got = {r.inventor_id: r.n_partners for r in distinct_partners(links, max_team=limit).collect()}
+        assert got == want, limit

@@ -141,9 +141,8 @@ def inventor_patent_facts(links: DataFrame, patents: DataFrame, assignees: DataF
         .join(grants, "patent_id", "inner")
         .join(team, "patent_id", "inner")
     )
-    w = Window.partitionBy("patent_id")
-    kept = kept.withColumn("n_countries", F.size(F.collect_set("country").over(w)).cast("bigint"))
-    return kept.join(primary, "patent_id", "left").join(flags, "inventor_id", "left").select(
+    countries = kept.groupBy("patent_id").agg(F.count_distinct("country").alias("n_countries"))
+    return kept.join(countries, "patent_id").join(primary, "patent_id", "left").join(flags, "inventor_id", "left").select(
         "patent_id", "inventor_id", "date", "year", "team_size", "location_id", "country",
         "state", "county_fips", "n_countries", "assignee", "male_flag",
     )

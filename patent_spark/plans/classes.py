@@ -107,6 +107,13 @@ def class_set_overlap(spark: SparkSession, data_dir: str, a: str = "6", b: str =
     return cls.set_overlap(read_table(spark, data_dir, "wipo"), a, b)
 
 
+CLASS_SET_OVERLAP_SQL = r"""
+SELECT patent_id, CASE WHEN bool_or(field_id = '6') AND bool_or(field_id = '16') THEN 'both'
+                       WHEN bool_or(field_id = '6') THEN 'only_a' ELSE 'only_b' END AS side
+FROM wipo WHERE field_id IN ('6', '16') GROUP BY patent_id
+"""
+
+
 def class_prevalence_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of each group's patents carrying each field; the group size is the denominator."""
     out = contrast.prevalence_contrast(_groups(spark, data_dir), _fields(spark, data_dir),
@@ -141,6 +148,16 @@ def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("class_id", "grp", "n", "pct")
 
 
+CROSSTAB_PERCENT_SQL = r"""
+WITH links AS (SELECT DISTINCT patent_id, inventor_id FROM patent_inventor),
+grp AS (SELECT l.patent_id, CASE WHEN bool_or(coalesce(i.male_flag = 0, false)) THEN 'b' ELSE 'a' END AS grp
+        FROM links l LEFT JOIN inventor i ON i.id = l.inventor_id GROUP BY l.patent_id),
+cells AS (SELECT w.field_id AS class_id, g.grp, count(DISTINCT w.patent_id) AS n
+          FROM wipo w JOIN grp g ON g.patent_id = w.patent_id GROUP BY 1, 2)
+SELECT class_id, grp, n, 100.0 * n / sum(n) OVER (PARTITION BY grp) AS pct FROM cells
+"""
+
+
 def _group_b_years(spark: SparkSession, data_dir: str) -> DataFrame:
     patents = read_table(spark, data_dir, "patent").select(F.col("id").alias("patent_id"),
                                                             F.year("date").alias("year"))
@@ -160,6 +177,20 @@ def class_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("class_id").isNotNull()).select("year", "class_id", "n", "pct")
 
 
+CLASS_SHARE_BY_YEAR_SQL = r"""
+WITH links AS (SELECT DISTINCT patent_id, inventor_id FROM patent_inventor),
+b AS (SELECT l.patent_id FROM links l LEFT JOIN inventor i ON i.id = l.inventor_id
+      GROUP BY l.patent_id HAVING bool_or(coalesce(i.male_flag = 0, false))),
+bp AS (SELECT p.id AS patent_id, year(p.date) AS year FROM patent p JOIN b ON b.patent_id = p.id WHERE p.date IS NOT NULL),
+years AS (SELECT DISTINCT year FROM bp),
+fields AS (SELECT DISTINCT w.field_id AS class_id FROM wipo w JOIN bp USING (patent_id)),
+cells AS (SELECT bp.year, w.field_id AS class_id, count(DISTINCT bp.patent_id) AS n FROM bp JOIN wipo w USING (patent_id) GROUP BY 1, 2),
+grid AS (SELECT y.year, f.class_id, coalesce(c.n, 0) AS n FROM years y, fields f
+         LEFT JOIN cells c ON c.year = y.year AND c.class_id = f.class_id)
+SELECT year, class_id, n, 100.0 * n / sum(n) OVER (PARTITION BY year) AS pct FROM grid
+"""
+
+
 def class_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each field's yearly share with time (linear) and with the cubed year index."""
     shares = class_share_by_year(spark, data_dir)

@@ -227,6 +227,16 @@ def team_size_and_countries(spark: SparkSession, data_dir: str) -> DataFrame:
         "patent_id", "inventor_id", "location_id", "team_size", "n_countries")
 
 
+TEAM_SIZE_AND_COUNTRIES_SQL = r"""
+WITH per AS (
+  SELECT pi.patent_id, count(DISTINCT pi.inventor_id) AS team_size,
+         count(DISTINCT CASE WHEN g.country IS NULL AND g.state IS NOT NULL THEN 'US' ELSE g.country END) AS n_countries
+  FROM patent_inventor pi LEFT JOIN geo_location g ON g.id = pi.location_id GROUP BY 1)
+SELECT pi.patent_id, pi.inventor_id, pi.location_id, per.team_size, per.n_countries
+FROM patent_inventor pi JOIN per USING (patent_id)
+"""
+
+
 def _links_with_dates(spark, data_dir):
     links = cohorts.distinct_links(_t(spark, data_dir, "patent_inventor"))
     patents = _t(spark, data_dir, "patent").select(F.col("id").alias("patent_id"), "date")
@@ -395,3 +405,14 @@ def record_filter(spark: SparkSession, data_dir: str, patent_type: str = "utilit
     out = kept.select(F.col("id").alias("patent_id"), "date", "num_claims").join(primary, "patent_id", "inner")
     return out.filter(F.lower("organization").contains(organization_contains.lower())).select(
         "patent_id", "date", "num_claims", "organization")
+
+
+
+RECORD_FILTER_SQL = r"""
+WITH pa AS (SELECT patent_id, arg_min(trim(organization), uuid) AS organization FROM rawassignee
+            WHERE sequence = 0 AND trim(organization) <> '' GROUP BY 1)
+SELECT p.id AS patent_id, p.date, p.num_claims, pa.organization
+FROM patent p JOIN pa ON pa.patent_id = p.id
+WHERE p.type = 'utility' AND p.date BETWEEN DATE '2015-01-01' AND DATE '2019-12-31' AND p.num_claims >= 20
+  AND contains(lower(pa.organization), 'corp')
+"""
\ No newline at end of file

@@ -47,6 +47,16 @@ def guid_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("_n") > 1, "both").otherwise(F.col("_s")).alias("source"))
 
 
+GUID_NORMALIZATION_SQL = r"""
+WITH ids AS (SELECT guid AS raw_id, 'hit' AS src FROM search_hit
+             UNION ALL SELECT patentCaseMetadata.patentPublicationIdentification.publicationNumber, 'record' FROM exam_record),
+d AS (SELECT raw_id, CASE WHEN count(DISTINCT src) > 1 THEN 'both' ELSE min(src) END AS source FROM ids
+      WHERE raw_id IS NOT NULL GROUP BY 1),
+n AS (SELECT raw_id, CASE WHEN contains(raw_id, '-') THEN raw_id ELSE regexp_replace(raw_id, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS normalized, source FROM d)
+SELECT raw_id, normalized, coalesce(regexp_matches(normalized, '[A-Z]{2}-[0-9]+-[A-Z][0-9]'), false) AS valid, source FROM n
+"""
+
+
 def markup_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document markup with paragraph markers and figure references replaced by plain tokens."""
     docs = _hits(spark, data_dir).filter(F.col("abstractHtml").isNotNull()).select("guid", "abstractHtml").distinct()
@@ -57,6 +67,16 @@ def markup_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
         C.count_matches(sections, C.FIGURE_REFERENCE).cast("int").alias("n_figures"))
 
 
+MARKUP_TAGGING_SQL = r"""
+WITH d AS (SELECT DISTINCT guid, abstractHtml FROM search_hit WHERE abstractHtml IS NOT NULL),
+s AS (SELECT guid, abstractHtml, regexp_replace(abstractHtml, '\[([0-9]+)\]', 'SECID SEC\1', 'g') AS sec FROM d)
+SELECT guid, regexp_replace(sec, '<figref idref="([^"]+)">FIG\. ([0-9]+)</figref>', 'FIGREF FIGTYPE\1 FIGID\2', 'g') AS tagged,
+       len(regexp_extract_all(abstractHtml, '\[([0-9]+)\]'))::INTEGER AS n_sections,
+       len(regexp_extract_all(sec, '<figref idref="([^"]+)">FIG\. ([0-9]+)</figref>'))::INTEGER AS n_figures
+FROM s
+"""
+
+
 def inventors_from_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per inventor of each fetched document, names split into parts."""
     docs = _hits(spark, data_dir).filter(F.col("inventorsName").isNotNull())
@@ -92,6 +112,15 @@ def results_page(spark: SparkSession, data_dir: str, start: int = 100, limit: in
         "guid_norm", "published", "score")
 
 
+RESULTS_PAGE_SQL = r"""
+WITH h AS (SELECT CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, search_label, score,
+                  try_strptime(substr(datePublished, 1, 10), '%Y-%m-%d')::DATE AS published FROM search_hit),
+b AS (SELECT guid_norm, arg_min(published, (-score, search_label)) AS published, max(score) AS score FROM h GROUP BY 1),
+r AS (SELECT row_number() OVER (ORDER BY published DESC NULLS LAST, guid_norm) AS rank, guid_norm, published, score FROM b)
+SELECT rank, guid_norm, published, score FROM r WHERE rank BETWEEN 101 AND 150
+"""
+
+
 def combined_result_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked result sets: copies and best score per (set, hit), and how many sets hold the hit."""
     hits = H.ingest_hits(_hits(spark, data_dir))
@@ -100,6 +129,13 @@ def combined_result_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_set.withColumn("in_sets", F.count(F.lit(1)).over(Window.partitionBy("guid_norm")))
 
 
+COMBINED_RESULT_SETS_SQL = r"""
+WITH h AS (SELECT search_label, CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, score FROM search_hit),
+c AS (SELECT search_label, guid_norm, count(*) AS n_copies, max(score) AS max_score FROM h GROUP BY 1, 2)
+SELECT *, count(*) OVER (PARTITION BY guid_norm) AS in_sets FROM c
+"""
+
+
 def select_by_ids(spark: SparkSession, data_dir: str, seed_label: str = "seed") -> DataFrame:
     """Hits whose application number, in any usual form, is one of the seed set's numbers."""
     hits = _hits(spark, data_dir).select("guid", "search_label",
@@ -108,6 +144,17 @@ def select_by_ids(spark: SparkSession, data_dir: str, seed_label: str = "seed")
     return hits.join(wanted, "normalized_id", "left_semi").select("guid", "search_label", "normalized_id")
 
 
+SELECT_BY_IDS_SQL = r"""
+WITH h AS (SELECT guid, search_label,
+                  CASE WHEN regexp_matches(replace(replace(applicationNumber, '/', ''), ',', ''), '^[A-Za-z]{2}')
+                       THEN replace(replace(applicationNumber, '/', ''), ',', '')
+                       ELSE 'US' || replace(replace(applicationNumber, '/', ''), ',', '') END AS normalized_id
+           FROM search_hit)
+SELECT guid, search_label, normalized_id FROM h
+WHERE normalized_id IN (SELECT normalized_id FROM h WHERE search_label = 'seed')
+"""
+
+
 def class_highlights(spark: SparkSession, data_dir: str, a: str = "inventor-a", b: str = "inventor-b",
                      k: int = 10) -> DataFrame:
     """Main classes at both ends of the count difference between two result sets, and the most shared."""

@@ -77,12 +77,15 @@ def ensure_local_dir(path: str) -> None:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    For intermediates that a job uses several times: the rows are written to
-    the session's checkpoint folder once and later uses read those files,
-    so neither a second use nor a lost executor recomputes the inputs. The
-    plan runs with adaptive execution (no cache in between, whose plan
-    would keep its shuffle partition count); writing the checkpoint reruns
-    only the stage after the last shuffle.
+    For intermediates that a job uses several times: the rows are computed
+    once (cached while the checkpoint is written to the session's
+    checkpoint folder) and later uses read the checkpoint files, so neither
+    a second use nor a lost executor recomputes the inputs. The checkpoint
+    keeps the session's shuffle partitioning, so the CPU-heavy steps that
+    read it keep their parallelism.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -17,14 +17,6 @@ def tokens(c) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def has_any(toks: Column, terms) -> Column:
-    return F.arrays_overlap(toks, F.array(*[F.lit(t) for t in terms]))
-
-
-def has_all(toks: Column, terms) -> Column:
-    return F.size(F.array_except(F.array(*[F.lit(t) for t in terms]), toks)) == 0
-
-
 def phrase_count(toks: Column, phrase: list[str]) -> Column:
     """Number of start positions where ``phrase`` occurs as consecutive tokens.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,12 +67,6 @@ def new_output_dir(spark: SparkSession, name: str, base: str | None = None) -> s
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create ``path`` when it is a plain local path (no URI scheme)."""
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

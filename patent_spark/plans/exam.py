@@ -120,6 +120,63 @@ JOIN e x ON x.application_number = xp.application_number AND x.position = xp.p
 """
 
 
+_CURRENT_EVENTS_SQL = r"""
+WITH a AS (
+  SELECT trim(patentCaseMetadata.applicationNumberText.value) AS application_number,
+         coalesce(len(prosecutionHistoryDataBag.prosecutionHistoryData), 0) AS n_events, *
+  FROM exam_record WHERE trim(patentCaseMetadata.applicationNumberText.value) <> ''),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY application_number
+        ORDER BY retrieved_at DESC, source_file DESC, n_events DESC) AS rn FROM a) WHERE rn = 1),
+e AS (SELECT application_number, u.pos AS position, u.ev.eventCode AS code,
+             CASE WHEN regexp_matches(u.ev.eventDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                  THEN try_strptime(u.ev.eventDate, '%Y-%m-%d')::DATE END AS d
+      FROM c, (SELECT unnest(prosecutionHistoryDataBag.prosecutionHistoryData) AS ev,
+                      generate_subscripts(prosecutionHistoryDataBag.prosecutionHistoryData, 1) AS pos) u),
+k AS (SELECT application_number, position, d, code,
+             row_number() OVER (PARTITION BY application_number ORDER BY d, position) AS k,
+             count(*) OVER (PARTITION BY application_number) AS n FROM e WHERE d IS NOT NULL),
+spans(span, s_re, e_re, b_re) AS (VALUES
+  ('Initial Classification', '^PGPC$', '^(?:OI|PG$)', '^DOCK$'),
+  ('Art Unit to Examiner', '^DOCK$', '^FWDX$', '^(?:CTFR|EX\.R|N/=\.)'),
+  ('Examiner to Action', '^FWDX$', '^(?:CT|EX\.R|N/=\.)', '^(?:DOCK$|A)')),
+f AS (SELECT k.*, spans.span,
+             coalesce(regexp_matches(code, s_re), false)::INT AS s, coalesce(regexp_matches(code, e_re), false)::INT AS e,
+             coalesce(regexp_matches(code, b_re), false)::INT AS b FROM k, spans),
+g AS (SELECT *, sum(b) OVER (PARTITION BY application_number, span ORDER BY k ROWS UNBOUNDED PRECEDING) AS seg FROM f),
+h AS (SELECT *, sum(s) OVER w AS cs, sum(e) OVER w AS ce FROM g
+      WINDOW w AS (PARTITION BY application_number, span, seg ORDER BY k ROWS UNBOUNDED PRECEDING)),
+i AS (SELECT *, ce - (cs - s) AS w FROM h),
+j AS (SELECT *, greatest(0, coalesce(max(w) OVER (PARTITION BY application_number, span, seg ORDER BY k
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS u FROM i),
+st AS (SELECT application_number, span, seg, cs AS idx, k, d, code, n FROM j WHERE s = 1),
+en AS (SELECT application_number, span, seg, ce - u AS idx, k, d, code FROM j WHERE e = 1 AND w <= u),
+pairs AS (
+  SELECT st.application_number, st.span, (st.n - st.k + 1)::INTEGER AS start, st.d AS start_date,
+         st.code AS start_event, (st.n - en.k + 1)::INTEGER AS "end", en.d AS end_date, en.code AS end_event,
+         (en.d - st.d)::INTEGER AS days
+  FROM st JOIN en USING (application_number, span, seg, idx))
+"""
+
+EVENT_SPANS_SQL = _CURRENT_EVENTS_SQL + "SELECT * FROM pairs"
+
+APPLICATION_TIMING_SUMMARY_SQL = _CURRENT_EVENTS_SQL + """
+, firsts AS (
+  SELECT application_number, span, arg_min(days, (start_date, -start)) AS d FROM pairs GROUP BY 1, 2),
+act AS (
+  SELECT application_number, avg(days) AS mean_action_days, count(*) AS rounds,
+         bool_or(end_event NOT IN ('CTNF', 'CTFR')) AS any_accepts
+  FROM pairs WHERE span = 'Examiner to Action' GROUP BY 1)
+SELECT c.application_number,
+       max(CASE WHEN f.span = 'Initial Classification' THEN f.d END)::INTEGER AS initial_classification_days,
+       max(CASE WHEN f.span = 'Art Unit to Examiner' THEN f.d END)::INTEGER AS art_unit_days,
+       max(CASE WHEN f.span = 'Examiner to Action' THEN f.d END)::INTEGER AS first_action_days,
+       max(act.mean_action_days) AS mean_action_days, coalesce(max(act.rounds), 0)::INTEGER AS rounds,
+       coalesce(bool_or(act.any_accepts), false) AS any_accepts
+FROM c LEFT JOIN firsts f USING (application_number) LEFT JOIN act USING (application_number)
+GROUP BY c.application_number
+"""
+
+
 def inventors_from_exam_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventor rows from the nested parties of each application's current record."""
     return X.inventor_rows(current(spark, data_dir))

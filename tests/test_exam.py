@@ -121,3 +121,11 @@ def test_correlation_matrix_equals_numpy(spark, mid_dir):
             n, r = got[(x, y)]
             assert n == len(d)
             assert (r is None and want is None) or math.isclose(r, want, abs_tol=1e-9), (x, y, r, want)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_spans_and_summary_match_sql(spark, which):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(jobs.event_spans(spark, d), d, jobs.EVENT_SPANS_SQL)
+    assert_same(jobs.application_timing_summary(spark, d), d, jobs.APPLICATION_TIMING_SUMMARY_SQL)

@@ -37,6 +37,54 @@ def inventor_patent_facts(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(path)
 
 
+_FACTS_SQL = r"""
+WITH l AS (SELECT patent_id, inventor_id,
+                  first(location_id ORDER BY sequence, location_id IS NULL, location_id) AS location_id
+           FROM patent_inventor GROUP BY 1, 2),
+team AS (SELECT patent_id, count(*) AS team_size FROM l GROUP BY 1),
+pa AS (SELECT patent_id, arg_min(trim(organization), uuid) AS org FROM rawassignee
+       WHERE sequence = 0 AND trim(organization) <> '' GROUP BY 1),
+k AS (SELECT l.patent_id, l.inventor_id, p.date, year(p.date) AS year, t.team_size, l.location_id,
+             coalesce(g.country, 'US') AS country, g.state,
+             CASE WHEN length(g.county_fips) >= 5 THEN g.county_fips ELSE lpad(g.county_fips, 5, '0') END AS county_fips
+      FROM l JOIN geo_location g ON g.id = l.location_id JOIN patent p ON p.id = l.patent_id
+      JOIN team t ON t.patent_id = l.patent_id),
+facts AS (
+  SELECT k.*, count(DISTINCT country) OVER (PARTITION BY k.patent_id) AS n_countries, pa.org AS assignee, i.male_flag
+  FROM k LEFT JOIN pa ON pa.patent_id = k.patent_id LEFT JOIN inventor i ON i.id = k.inventor_id)
+"""
+
+INVENTOR_PATENT_FACTS_SQL = _FACTS_SQL + "SELECT * FROM facts"
+
+CAPPED_COUNTRY_TOTALS_SQL = _FACTS_SQL + """
+SELECT country, count(*) AS n, least(count(*), 100000) AS capped, count(*) > 100000 AS is_capped FROM facts GROUP BY 1
+"""
+
+COUNTRY_FEMALE_SHARE_SQL = _FACTS_SQL + """
+SELECT country, count(*) AS n_known, count(*) FILTER (WHERE male_flag = 0) AS n_female,
+       count(*) FILTER (WHERE male_flag = 0) / count(*) AS share
+FROM facts WHERE male_flag IN (0, 1) GROUP BY 1
+"""
+
+CLASS_PROFILE_BY_COUNTRY_SQL = _FACTS_SQL + """
+, c AS (SELECT f.country, CASE WHEN f.male_flag = 0 THEN 'female' ELSE 'other' END AS grp, w.field_id AS class_id,
+               count(*) AS n
+        FROM facts f JOIN (SELECT DISTINCT patent_id, field_id FROM wipo) w USING (patent_id) GROUP BY 1, 2, 3)
+SELECT *, coalesce(n / sum(n) OVER (PARTITION BY country, grp), 0) AS share FROM c
+"""
+
+GROUP_PROFILE_SQL = _FACTS_SQL + """
+, m AS (SELECT male_flag, avg(team_size) AS team_size, avg(n_countries) AS n_countries,
+               avg((n_countries > 1)::DOUBLE) AS multinational, avg((country = 'US')::DOUBLE) AS us,
+               avg((assignee IS NOT NULL)::DOUBLE) AS has_assignee
+        FROM facts WHERE male_flag IN (0, 1) GROUP BY 1),
+u AS (UNPIVOT m ON team_size, n_countries, multinational, us, has_assignee INTO NAME metric VALUE v)
+SELECT metric, max(v) FILTER (WHERE male_flag = 0) AS value_female, max(v) FILTER (WHERE male_flag = 1) AS value_male,
+       max(v) FILTER (WHERE male_flag = 0) - max(v) FILTER (WHERE male_flag = 1) AS difference
+FROM u GROUP BY 1
+"""
+
+
 def primary_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patent with its primary assignee (sequence 0, known organisation), NULLs if none."""
     return cohorts.primary_assignee(_t(spark, data_dir, "patent"), _t(spark, data_dir, "rawassignee"))

@@ -214,3 +214,13 @@ def class_extremes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
         "end", F.lit("bottom"))
     out = top.filter(F.col("rank") <= k).unionByName(bottom.filter(F.col("rank") <= k))
     return out.select("end", F.col("rank").cast("int"), "class_id", "difference")
+
+
+
+CLASS_EXTREMES_SQL = FLAGGED_TEAM_CLASS_CONTRAST_SQL.replace("SELECT class_id, n_a, n_b,", ", c2 AS (SELECT class_id, n_a, n_b,", 1) + """)
+SELECT 'top' AS "end", row_number() OVER (ORDER BY difference DESC, class_id)::INTEGER AS rank, class_id, difference FROM c2
+QUALIFY rank <= 20
+UNION ALL
+SELECT 'bottom', row_number() OVER (ORDER BY difference ASC, class_id)::INTEGER AS rank, class_id, difference FROM c2
+QUALIFY rank <= 20
+"""
\ No newline at end of file

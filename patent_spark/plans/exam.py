@@ -72,6 +72,24 @@ def exam_event_table(spark: SparkSession, data_dir: str, output: str | None = No
     return spark.read.parquet(path)
 
 
+EXAM_EVENT_TABLE_SQL = r"""
+WITH a AS (
+  SELECT trim(patentCaseMetadata.applicationNumberText.value) AS application_number,
+         coalesce(len(prosecutionHistoryDataBag.prosecutionHistoryData), 0) AS n_events, *
+  FROM exam_record WHERE trim(patentCaseMetadata.applicationNumberText.value) <> ''),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY application_number
+        ORDER BY retrieved_at DESC, source_file DESC, n_events DESC) AS rn FROM a) WHERE rn = 1)
+SELECT application_number, u.pos::INTEGER AS position, u.ev.eventDate AS raw_date,
+       CASE WHEN regexp_matches(u.ev.eventDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN try_strptime(u.ev.eventDate, '%Y-%m-%d')::DATE END AS event_date,
+       u.ev.eventCode AS event_code,
+       (CASE WHEN regexp_matches(u.ev.eventDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+             THEN try_strptime(u.ev.eventDate, '%Y-%m-%d')::DATE END) IS NOT NULL AS date_valid
+FROM c, (SELECT unnest(prosecutionHistoryDataBag.prosecutionHistoryData) AS ev,
+                generate_subscripts(prosecutionHistoryDataBag.prosecutionHistoryData, 1) AS pos) u
+"""
+
+
 def build_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.event_rows(current(spark, data_dir))
 

@@ -80,11 +80,28 @@ FROM s
 def inventors_from_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per inventor of each fetched document, names split into parts."""
     docs = _hits(spark, data_dir).filter(F.col("inventorsName").isNotNull())
-    one = docs.groupBy("guid").agg(F.min(F.struct("applicationNumber", "inventorsName", "inventorCountry",
-                                                   "inventorState", "inventorCity")).alias("_d")).select("guid", "_d.*")
+    cols = ["applicationNumber", "inventorsName", "inventorCountry", "inventorState", "inventorCity"]
+    one = docs.groupBy("guid").agg(H.most_complete(cols).alias("_d")).select("guid", "_d.*")
     return H.split_inventors(one)
 
 
+INVENTORS_FROM_SEARCH_HITS_SQL = r"""
+WITH d AS (SELECT guid, arg_min((applicationNumber, inventorsName, inventorCountry, inventorState, inventorCity),
+                               ((applicationNumber IS NULL)::INT + (inventorsName IS NULL)::INT + (inventorCountry IS NULL)::INT
+                                + (inventorState IS NULL)::INT + (inventorCity IS NULL)::INT,
+                                (applicationNumber, inventorsName, inventorCountry, inventorState, inventorCity))) AS r
+           FROM search_hit WHERE inventorsName IS NOT NULL GROUP BY 1),
+s AS (SELECT guid, r[1] AS application_number, string_split(r[2], '; ') AS nm, string_split(r[3], '; ') AS co,
+             string_split(r[4], '; ') AS st, string_split(r[5], '; ') AS ci FROM d),
+x AS (SELECT guid, application_number, unnest(nm) AS name, generate_subscripts(nm, 1) AS k, co, st, ci FROM s),
+p AS (SELECT *, string_split_regex(regexp_replace(name, ',?\s+$', ''), ',?\s+') AS parts FROM x)
+SELECT guid, application_number, k::INTEGER AS position, parts[2] AS first_name,
+       CASE WHEN len(parts) > 2 THEN array_to_string(parts[3:], ' ') END AS middle_name, parts[1] AS last_name,
+       co[k] AS country, st[k] AS state, ci[k] AS city
+FROM p
+"""
+
+
 def family_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hit per patent family: grants first, then pre-grant publications, then foreign members."""
     best = H.best_per_guid(_hits(spark, data_dir))
@@ -98,6 +115,20 @@ def family_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("family_id", "_w.guid_norm", "_w.type", "_w.published", "n_members")
 
 
+FAMILY_COLLAPSE_SQL = r"""
+WITH h AS (SELECT CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, * FROM search_hit),
+b AS (SELECT guid_norm, arg_min(familyIdentifierCur, (-score, search_label)) AS family_id,
+             arg_min(type, (-score, search_label)) AS type,
+             arg_min(try_strptime(substr(datePublished, 1, 10), '%Y-%m-%d')::DATE, (-score, search_label)) AS published
+      FROM h GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY family_id ORDER BY
+             CASE type WHEN 'USPAT' THEN 0 WHEN 'US-PGPUB' THEN 1 WHEN 'FPRS' THEN 2 ELSE 3 END,
+             published DESC NULLS LAST, guid_norm) AS rn,
+             count(*) OVER (PARTITION BY family_id) AS n_members FROM b)
+SELECT family_id, guid_norm, type, published, n_members FROM r WHERE rn = 1
+"""
+
+
 def results_page(spark: SparkSession, data_dir: str, start: int = 100, limit: int = 50) -> DataFrame:
     """Rows ``start + 1`` to ``start + limit`` of the hits, newest first, ties by id.
 
@@ -166,6 +197,25 @@ def class_highlights(spark: SparkSession, data_dir: str, a: str = "inventor-a",
     return contrast.class_highlights(classes, "main_class", "search_label", a, b, k)
 
 
+CLASS_HIGHLIGHTS_SQL = r"""
+WITH h AS (SELECT search_label, CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, cpcInventiveFlattened FROM search_hit
+           WHERE search_label IN ('inventor-a', 'inventor-b')),
+one AS (SELECT search_label, guid_norm, first(cpcInventiveFlattened) FILTER (WHERE cpcInventiveFlattened IS NOT NULL) AS cpc
+        FROM h GROUP BY 1, 2),
+c AS (SELECT substr(cpc, 4, 3) AS main_class, count(*) FILTER (WHERE search_label = 'inventor-a') AS n_a,
+             count(*) FILTER (WHERE search_label = 'inventor-b') AS n_b
+      FROM one WHERE substr(cpc, 4, 3) <> '' GROUP BY 1)
+SELECT 'more_b' AS list, row_number() OVER (ORDER BY n_b - n_a DESC, main_class)::INTEGER AS rank, main_class, n_a, n_b
+FROM c QUALIFY rank <= 10
+UNION ALL
+SELECT 'more_a', row_number() OVER (ORDER BY n_a - n_b DESC, main_class)::INTEGER AS rank, main_class, n_a, n_b
+FROM c QUALIFY rank <= 10
+UNION ALL
+SELECT 'shared', row_number() OVER (ORDER BY abs(n_b - n_a) - (n_a + n_b), main_class)::INTEGER AS rank, main_class, n_a, n_b
+FROM c QUALIFY rank <= 10
+"""
+
+
 def _codes(col: str):
     return F.transform(F.split(F.coalesce(F.col(col), F.lit("")), ";"), lambda x: F.trim(x))
 

@@ -49,16 +49,23 @@ def best_per_guid(hits: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return best.select("guid_norm", "_b.*").withColumn("published", C.iso_date("datePublished"))
 
 
+def most_complete(cols: list[str]):
+    """An aggregate picking, per group, the copy of ``cols`` with the fewest NULLs (ties: smallest)."""
+    rec = F.struct(*[F.col(c) for c in cols])
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    return F.min_by(rec, F.struct(nulls, rec))
+
+
 def documents(hits: DataFrame) -> DataFrame:
     """One document per normalised id: hits with fetched markup, with tagged markup.
 
-    Document fields are the same on every copy of an id, so any copy serves.
+    Copies of a document should agree; when some copy lacks a field, the
+    copy with the fewest missing fields is used.
     """
     docs = hits.filter(F.col("abstractHtml").isNotNull())
     cols = ["applicationNumber", "type", "abstractHtml", "datePublYear", "inventorsName", "inventorCountry",
             "inventorState", "inventorCity"]
-    one = docs.groupBy(C.normalize_guid("guid").alias("guid_norm")).agg(
-        F.min(F.struct(*[F.col(c) for c in cols])).alias("_d"))
+    one = docs.groupBy(C.normalize_guid("guid").alias("guid_norm")).agg(most_complete(cols).alias("_d"))
     return one.select(
         "guid_norm",
         F.col("_d.applicationNumber").alias("application_number"),

@@ -263,6 +263,18 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.unionByName(g)
 
 
+NUMERIC_SUMMARY_SQL = APPLICATION_TIMING_SUMMARY_SQL.replace("SELECT c.application_number,", ", ts AS (SELECT c.application_number,", 1) + """)
+, long AS (
+  SELECT 'first_action_days' AS measure, first_action_days::DOUBLE AS v FROM ts
+  UNION ALL SELECT 'mean_action_days', mean_action_days FROM ts
+  UNION ALL SELECT 'rounds', rounds::DOUBLE FROM ts
+  UNION ALL SELECT 'date', (date - DATE '1970-01-01')::DOUBLE FROM patent)
+SELECT measure, count(v) AS n, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+       quantile_cont(v, 0.75) AS q3, avg(v) AS mean, max(v) AS max
+FROM long GROUP BY 1
+"""
+
+
 def timing_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of timing measures on pairwise-complete applications."""
     timing = build_timing_summary(spark, data_dir)

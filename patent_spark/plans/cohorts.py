@@ -422,6 +422,18 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.label_agreement(rows, ["dictionary", "combined"], "truth")
 
 
+LABEL_AGREEMENT_SQL = NAME_DICTIONARY_SCORES_SQL.replace("SELECT k.inventor_id, k.given,", ", sc AS (SELECT k.inventor_id, k.given,", 1) + """)
+, r AS (SELECT CASE WHEN pred_office = 1 THEN 'F' WHEN pred_office = 0 THEN 'M' ELSE 'U' END AS truth,
+               CASE WHEN prob_fem > 0.5 THEN 'F' WHEN prob_fem < 0.5 THEN 'M' ELSE 'U' END AS dictionary,
+               label AS combined FROM sc),
+u AS (SELECT truth, 'dictionary' AS labeller, dictionary AS label FROM r
+      UNION ALL SELECT truth, 'combined', combined FROM r)
+SELECT labeller, count(*) AS n, avg((label <> 'U')::DOUBLE) AS coverage, avg((label = truth)::DOUBLE) AS agreement,
+       avg(CASE WHEN truth <> 'U' THEN (label = truth AND label <> 'U')::DOUBLE END) AS agreement_known
+FROM u GROUP BY 1
+"""
+
+
 def location_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-padded state and county codes, the county's state and a filled-in country per place."""
     geo = _t(spark, data_dir, "geo_location")

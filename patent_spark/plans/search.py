@@ -233,6 +233,21 @@ def class_pattern_search(spark: SparkSession, data_dir: str, class_pattern: str
         F.col("by_class") | F.col("by_title"))
 
 
+CLASS_PATTERN_SEARCH_SQL = r"""
+WITH h AS (SELECT CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, * FROM search_hit),
+b AS (SELECT guid_norm, arg_min((ipcCodeFlattened, cpcInventiveFlattened, cpcAdditionalFlattened, inventionTitle),
+                                (-score, search_label)) AS r FROM h GROUP BY 1),
+f AS (SELECT guid_norm,
+             len(list_filter(list_concat(string_split(coalesce(r[1], ''), ';'), string_split(coalesce(r[2], ''), ';'),
+                                         string_split(coalesce(r[3], ''), ';')),
+                             lambda c: regexp_matches(trim(c), '^H0.'))) > 0 AS by_class,
+             len(list_filter(regexp_extract_all(lower(coalesce(r[4], '')), '[\p{L}\p{Nd}]+'),
+                             lambda w: starts_with(w, 'sig'))) > 0 AS by_title
+      FROM b)
+SELECT * FROM f WHERE by_class OR by_title
+"""
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fetched document per normalised id with tagged markup (lazy)."""
     return H.documents(_hits(spark, data_dir))
@@ -274,9 +289,46 @@ def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "plurality o
     return rows.filter(F.col("n_occurrences") > 0)
 
 
+PHRASE_SEARCH_SQL = r"""
+WITH h AS (SELECT CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, * FROM search_hit WHERE abstractHtml IS NOT NULL),
+docs AS (SELECT guid_norm, arg_min(abstractHtml,
+                   ((applicationNumber IS NULL)::INT + (type IS NULL)::INT + (datePublYear IS NULL)::INT
+                    + (inventorsName IS NULL)::INT + (inventorCountry IS NULL)::INT
+                    + (inventorState IS NULL)::INT + (inventorCity IS NULL)::INT,
+                    (applicationNumber, type, abstractHtml, datePublYear, inventorsName, inventorCountry,
+                     inventorState, inventorCity))) AS html FROM h GROUP BY 1),
+toks AS (SELECT guid_norm, regexp_extract_all(lower(
+           regexp_replace(regexp_replace(html, '\[([0-9]+)\]', 'SECID SEC\1', 'g'),
+                          '<figref idref="([^"]+)">FIG\. ([0-9]+)</figref>', 'FIGREF FIGTYPE\1 FIGID\2', 'g')),
+           '[\p{L}\p{Nd}]+') AS t FROM docs)
+SELECT guid_norm, len(list_filter(range(1, len(t)), lambda i: t[i] = 'plurality' AND t[i + 1] = 'of'))::INTEGER
+       AS n_occurrences
+FROM toks WHERE len(list_filter(range(1, len(t)), lambda i: t[i] = 'plurality' AND t[i + 1] = 'of')) > 0
+"""
+
+
 def proximity_search(spark: SparkSession, data_dir: str, a: str = "signal", b: str = "layer", n: int = 4) -> DataFrame:
     """Documents where term ``a`` is followed by ``b`` within ``n`` tokens; the first such position of ``a``."""
     docs = documents(spark, data_dir)
     first = first_followed_by(tokens("abstract_tagged"), a.lower(), b.lower(), n)
     return docs.select("guid_norm", first.cast("int").alias("first_position")).filter(
         F.col("first_position").isNotNull())
+
+
+
+PROXIMITY_SEARCH_SQL = r"""
+WITH h AS (SELECT CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, * FROM search_hit WHERE abstractHtml IS NOT NULL),
+docs AS (SELECT guid_norm, arg_min(abstractHtml,
+                   ((applicationNumber IS NULL)::INT + (type IS NULL)::INT + (datePublYear IS NULL)::INT
+                    + (inventorsName IS NULL)::INT + (inventorCountry IS NULL)::INT
+                    + (inventorState IS NULL)::INT + (inventorCity IS NULL)::INT,
+                    (applicationNumber, type, abstractHtml, datePublYear, inventorsName, inventorCountry,
+                     inventorState, inventorCity))) AS html FROM h GROUP BY 1),
+toks AS (SELECT guid_norm, regexp_extract_all(lower(
+           regexp_replace(regexp_replace(html, '\[([0-9]+)\]', 'SECID SEC\1', 'g'),
+                          '<figref idref="([^"]+)">FIG\. ([0-9]+)</figref>', 'FIGREF FIGTYPE\1 FIGID\2', 'g')),
+           '[\p{L}\p{Nd}]+') AS t FROM docs)
+, p AS (SELECT guid_norm, list_min(list_filter(range(1, len(t) + 1),
+                 lambda i: t[i] = 'signal' AND list_contains(t[i + 1:i + 4], 'layer'))) AS first_position FROM toks)
+SELECT guid_norm, first_position::INTEGER AS first_position FROM p WHERE first_position IS NOT NULL
+"""
\ No newline at end of file

@@ -87,6 +87,15 @@ def class_matrix_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cls.matrix_to_vectors(class_matrix(spark, data_dir), "patent_id")
 
 
+CLASS_MATRIX_VECTORS_SQL = r"""
+WITH t AS (SELECT patent_id, group_id AS class_id, sum(CAST(sequence AS BIGINT) + 1) AS value FROM cpc_current GROUP BY 1, 2),
+ix AS (SELECT class_id, (row_number() OVER (ORDER BY class_id COLLATE "C") - 1)::INTEGER AS idx,
+              count(*) OVER ()::INTEGER AS n_classes FROM (SELECT DISTINCT class_id FROM t))
+SELECT patent_id, max(n_classes) AS n_classes, list(idx ORDER BY idx) AS indices, list(value ORDER BY idx) AS "values"
+FROM t JOIN ix USING (class_id) GROUP BY 1
+"""
+
+
 def class_membership(spark: SparkSession, data_dir: str, a: str = "6", b: str = "16",
                      exclusive: bool = False) -> DataFrame:
     """Patents in technology field ``a``, ``b`` or both."""
@@ -205,6 +214,17 @@ def class_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CLASS_TREND_SCORES_SQL = CLASS_SHARE_BY_YEAR_SQL.replace("SELECT year, class_id, n, 100.0 * n / sum(n) OVER (PARTITION BY year) AS pct FROM grid",
+                                   ", sh AS (SELECT year, class_id, n, 100.0 * n / sum(n) OVER (PARTITION BY year) AS pct FROM grid)", 1) + """
+, ix AS (SELECT year, row_number() OVER (ORDER BY year) AS i FROM years),
+s AS (SELECT sh.*, power(ix.i, 3)::DOUBLE AS c FROM sh JOIN ix USING (year))
+SELECT class_id, count(*) AS n_years,
+       CASE WHEN stddev_samp(pct) > 0 AND stddev_samp(year) > 0 THEN covar_samp(pct, year) / (stddev_samp(pct) * stddev_samp(year)) END AS r_linear,
+       CASE WHEN min(pct) > 0 AND stddev_samp(pct) > 0 THEN covar_samp(pct, c) / (stddev_samp(pct) * stddev_samp(c)) END AS r_cubic
+FROM s GROUP BY 1
+"""
+
+
 def class_extremes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` fields most over- and under-represented on flagged teams."""
     c = flagged_team_class_contrast(spark, data_dir).select("class_id", "difference")

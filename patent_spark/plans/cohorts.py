@@ -237,6 +237,21 @@ def cumulative_class_profile(spark: SparkSession, data_dir: str, k: int = 20) ->
         "country", "rank", "class_id", "cum_female", "cum_other", "gap")
 
 
+CUMULATIVE_CLASS_PROFILE_SQL = CLASS_PROFILE_BY_COUNTRY_SQL.replace("SELECT *, coalesce(n / sum(n) OVER (PARTITION BY country, grp), 0) AS share FROM c",
+                                       ", prof AS (SELECT *, coalesce(n / sum(n) OVER (PARTITION BY country, grp), 0) AS share FROM c)", 1) + """
+, ranked AS (SELECT class_id, row_number() OVER (ORDER BY sum(share) FILTER (WHERE grp = 'female') DESC NULLS LAST, class_id) AS rank
+             FROM prof GROUP BY 1 QUALIFY rank <= 20),
+cells AS (SELECT country, class_id, sum(share) FILTER (WHERE grp = 'female') AS sf,
+                 sum(share) FILTER (WHERE grp = 'other') AS so FROM prof GROUP BY 1, 2),
+grid AS (SELECT co.country, r.rank, r.class_id, coalesce(c.sf, 0) AS sf, coalesce(c.so, 0) AS so
+         FROM (SELECT DISTINCT country FROM prof) co CROSS JOIN ranked r
+         LEFT JOIN cells c ON c.country = co.country AND c.class_id = r.class_id)
+SELECT country, rank::INTEGER AS rank, class_id,
+       sum(sf) OVER w AS cum_female, sum(so) OVER w AS cum_other, sum(sf) OVER w - sum(so) OVER w AS gap
+FROM grid WINDOW w AS (PARTITION BY country ORDER BY rank ROWS UNBOUNDED PRECEDING)
+"""
+
+
 def last_known_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's place on their latest patent (ties: greatest patent id, then smallest location id).
 

@@ -319,6 +319,26 @@ def min_match_search(spark: SparkSession, data_dir: str,
     return rows.filter(F.col("n_matched") >= need)
 
 
+MIN_MATCH_SEARCH_SQL = _CURRENT_EVENTS_SQL.split("e AS (", 1)[0].rstrip().rstrip(",") + r"""
+, inv AS (SELECT application_number, unnest(flatten(list_transform(
+            list_filter(coalesce(patentCaseMetadata.partyBag.applicantBagOrInventorBagOrOwnerBag, []),
+                        lambda b: b.inventorOrDeceasedInventor IS NOT NULL),
+            lambda b: flatten(list_transform(b.inventorOrDeceasedInventor,
+                                             lambda i: coalesce(i.contactOrPublicationContact, [])))))) AS ct
+          FROM c),
+cities AS (SELECT application_number, list(ct.cityName) FILTER (WHERE ct.cityName IS NOT NULL) AS cl FROM inv GROUP BY 1),
+txt AS (SELECT c.application_number,
+               concat_ws(' ', c.patentCaseMetadata.applicationStatusCategory,
+                         array_to_string(coalesce(c.patentCaseMetadata.patentClassificationBag.cpcClassificationBagOrIPCClassificationOrECLAClassificationBag, []), ' '),
+                         array_to_string(coalesce(ci.cl, []), ' ')) AS t
+        FROM c LEFT JOIN cities ci USING (application_number)),
+m AS (SELECT application_number,
+             len(list_intersect(list_distinct(regexp_extract_all(lower(t), '[\p{L}\p{Nd}]+')),
+                                ['abandoned', 'failure', 'office', 'respond']))::INTEGER AS n_matched FROM txt)
+SELECT * FROM m WHERE n_matched >= 3
+"""
+
+
 def pending_exam_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications named in office actions that have no examination record yet."""
     actions = read_table(spark, data_dir, "office_action")

@@ -200,6 +200,26 @@ def inventors_from_exam_records(spark: SparkSession, data_dir: str) -> DataFrame
     return X.inventor_rows(current(spark, data_dir))
 
 
+INVENTORS_FROM_EXAM_RECORDS_SQL = _CURRENT_EVENTS_SQL.split("e AS (", 1)[0].rstrip().rstrip(",") + r"""
+, ct AS (SELECT application_number,
+                coalesce(regexp_replace(patentCaseMetadata.patentPublicationIdentification.publicationNumber,
+                                        '^(.*?)-?([0-9]+)-?', '\1-\2-'), '') AS guid,
+                flatten(list_transform(
+                  list_filter(coalesce(patentCaseMetadata.partyBag.applicantBagOrInventorBagOrOwnerBag, []),
+                              lambda b: b.inventorOrDeceasedInventor IS NOT NULL),
+                  lambda b: flatten(list_transform(b.inventorOrDeceasedInventor,
+                                                   lambda i: coalesce(i.contactOrPublicationContact, []))))) AS cts
+         FROM c),
+rows AS (SELECT guid, application_number, unnest(cts) AS x, generate_subscripts(cts, 1) AS position FROM ct)
+SELECT guid, application_number, position::INTEGER AS position,
+       x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.firstName AS first_name,
+       x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.middleName AS middle_name,
+       x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.lastName AS last_name,
+       x.countryCode AS country, x.geographicRegionName.value AS state, x.cityName AS city
+FROM rows
+"""
+
+
 def build_application_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current(spark, data_dir)
     inv = X.inventor_rows(cur, outer=True)
@@ -235,6 +255,42 @@ def application_inventors(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(path)
 
 
+APPLICATION_INVENTORS_SQL = APPLICATION_TIMING_SUMMARY_SQL.replace("SELECT c.application_number,", ", timing AS (SELECT c.application_number,", 1) + r"""
+)
+, ct AS (SELECT application_number,
+                coalesce(regexp_replace(patentCaseMetadata.patentPublicationIdentification.publicationNumber,
+                                        '^(.*?)-?([0-9]+)-?', '\1-\2-'), '') AS guid,
+                flatten(list_transform(
+                  list_filter(coalesce(patentCaseMetadata.partyBag.applicantBagOrInventorBagOrOwnerBag, []),
+                              lambda b: b.inventorOrDeceasedInventor IS NOT NULL),
+                  lambda b: flatten(list_transform(b.inventorOrDeceasedInventor,
+                                                   lambda i: coalesce(i.contactOrPublicationContact, []))))) AS cts,
+                patentCaseMetadata AS m
+         FROM c),
+rows AS (SELECT guid, application_number, m, unnest(CASE WHEN len(cts) > 0 THEN cts ELSE [NULL] END) AS x,
+                unnest(CASE WHEN len(cts) > 0 THEN generate_series(1, len(cts)) ELSE [0] END) AS position FROM ct),
+flat AS (
+  SELECT guid, application_number, position::INTEGER AS position,
+         x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.firstName AS first_name,
+         x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.middleName AS middle_name,
+         x.name.personNameOrOrganizationNameOrEntityName[1].personStructuredName.lastName AS last_name,
+         x.countryCode AS country, x.geographicRegionName.value AS state, x.cityName AS city,
+         try_strptime(substr(m.patentPublicationIdentification.publicationDate, 1, 10), '%Y-%m-%d')::DATE AS publication_date,
+         m.groupArtUnitNumber.value AS art_unit, m.applicationStatusCategory AS status,
+         m.applicationTypeCategory AS app_type, m.businessEntityStatusCategory AS entity_size,
+         coalesce(m.firstInventorToFileIndicator, 'false') AS first_to_file,
+         CASE WHEN len(m.patentClassificationBag.cpcClassificationBagOrIPCClassificationOrECLAClassificationBag) > 0
+              THEN array_to_string(m.patentClassificationBag.cpcClassificationBagOrIPCClassificationOrECLAClassificationBag, ' ')
+         END AS classification
+  FROM rows)
+SELECT f.guid, f.application_number, f.position, f.first_name, f.middle_name, f.last_name,
+       nullif(concat_ws(' ', f.first_name, f.middle_name, f.last_name), '') AS full_name,
+       f.country, f.state, f.city, f.publication_date, f.art_unit, f.status, f.app_type, f.entity_size,
+       f.first_to_file, f.classification, t.initial_classification_days, t.first_action_days, t.rounds, t.any_accepts
+FROM flat f LEFT JOIN timing t USING (application_number)
+"""
+
+
 EXPORT_COLUMNS = ("guid", "application_number", "first_name", "middle_name", "last_name", "country", "state",
                   "city", "art_unit")
 
@@ -252,6 +308,10 @@ def grouped_export(spark: SparkSession, data_dir: str, output: str | None = None
     return rows
 
 
+GROUPED_EXPORT_SQL = ("SELECT guid, application_number, first_name, middle_name, last_name, country, state, city, "
+                      "art_unit, coalesce(art_unit, 'NA') AS file_group FROM (" + APPLICATION_INVENTORS_SQL + ") q")
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, mean and maximum of examination timings and of grant dates (days since 1970)."""
     timing = build_timing_summary(spark, data_dir)

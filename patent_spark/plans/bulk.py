@@ -27,6 +27,29 @@ def partition_key_profile(spark: SparkSession, data_dir: str, target: int = 20)
         "column_name", "position", "n_distinct", "distance", "chosen")
 
 
+# Columns of the landed patent table, in table order.
+PATENT_COLUMNS = ('id', 'type', 'number', 'country', 'date', 'filing_date', 'title', 'abstract', 'kind', 'num_claims', 'filename', 'withdrawn')
+
+PARTITION_KEY_PROFILE_SQL = """
+WITH p AS (
+  SELECT 'id' AS column_name, 1 AS position, count(DISTINCT "id") + coalesce(max(("id" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'type' AS column_name, 2 AS position, count(DISTINCT "type") + coalesce(max(("type" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'number' AS column_name, 3 AS position, count(DISTINCT "number") + coalesce(max(("number" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'country' AS column_name, 4 AS position, count(DISTINCT "country") + coalesce(max(("country" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'date' AS column_name, 5 AS position, count(DISTINCT "date") + coalesce(max(("date" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'filing_date' AS column_name, 6 AS position, count(DISTINCT "filing_date") + coalesce(max(("filing_date" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'title' AS column_name, 7 AS position, count(DISTINCT "title") + coalesce(max(("title" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'abstract' AS column_name, 8 AS position, count(DISTINCT "abstract") + coalesce(max(("abstract" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'kind' AS column_name, 9 AS position, count(DISTINCT "kind") + coalesce(max(("kind" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'num_claims' AS column_name, 10 AS position, count(DISTINCT "num_claims") + coalesce(max(("num_claims" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'filename' AS column_name, 11 AS position, count(DISTINCT "filename") + coalesce(max(("filename" IS NULL)::INT), 0) AS n_distinct FROM patent
+  UNION ALL SELECT 'withdrawn' AS column_name, 12 AS position, count(DISTINCT "withdrawn") + coalesce(max(("withdrawn" IS NULL)::INT), 0) AS n_distinct FROM patent),
+d AS (SELECT *, abs(n_distinct - 20) AS distance FROM p)
+SELECT column_name, position, n_distinct, distance,
+       row_number() OVER (ORDER BY distance, position) = 1 AS chosen FROM d
+"""
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts and null flags of every column of the CPC assignment table."""
     return bulk.approx_profile(read_table(spark, data_dir, "cpc_current"))

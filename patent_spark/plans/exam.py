@@ -342,6 +342,24 @@ def timing_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "first_action_days", "mean_action_days", "rounds"])
 
 
+TIMING_CORRELATION_MATRIX_SQL = APPLICATION_TIMING_SUMMARY_SQL.replace(
+    "SELECT c.application_number,", ", ts AS (SELECT c.application_number,", 1) + """)
+, long AS (
+  SELECT application_number, 'initial_classification_days' AS m, initial_classification_days::DOUBLE AS v FROM ts
+  UNION ALL SELECT application_number, 'art_unit_days' AS m, art_unit_days::DOUBLE AS v FROM ts
+  UNION ALL SELECT application_number, 'first_action_days' AS m, first_action_days::DOUBLE AS v FROM ts
+  UNION ALL SELECT application_number, 'mean_action_days' AS m, mean_action_days::DOUBLE AS v FROM ts
+  UNION ALL SELECT application_number, 'rounds' AS m, rounds::DOUBLE AS v FROM ts),
+measure_pairs AS (SELECT a.m AS x, b.m AS y, CASE WHEN a.v IS NOT NULL AND b.v IS NOT NULL THEN a.v END AS vx,
+                 CASE WHEN a.v IS NOT NULL AND b.v IS NOT NULL THEN b.v END AS vy
+          FROM long a JOIN long b USING (application_number))
+SELECT x, y, count(vx) AS n,
+       CASE WHEN count(vx) >= 2 AND stddev_samp(vx) > 0 AND stddev_samp(vy) > 0
+            THEN covar_samp(vx, vy) / (stddev_samp(vx) * stddev_samp(vy)) END AS r
+FROM measure_pairs GROUP BY 1, 2
+"""
+
+
 def approx_first_action_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of days to first action per art unit (bounded-memory sketches).
 

@@ -163,6 +163,21 @@ def nested_patents(spark: SparkSession, data_dir: str) -> DataFrame:
                                  {"inventors": inventors, "assignees": assignees, "classes": classes})
 
 
+NESTED_PATENTS_SQL = r"""
+WITH inv AS (SELECT patent_id, list({'sequence': sequence, 'inventor_id': inventor_id}
+                                   ORDER BY sequence NULLS FIRST, inventor_id NULLS FIRST) AS inventors
+             FROM (SELECT DISTINCT patent_id, sequence, inventor_id FROM patent_inventor) GROUP BY 1),
+asg AS (SELECT patent_id, list({'sequence': sequence, 'organization': organization}
+                               ORDER BY sequence NULLS FIRST, organization NULLS FIRST) AS assignees
+        FROM rawassignee GROUP BY 1),
+cls AS (SELECT patent_id, list(DISTINCT group_id ORDER BY group_id) AS classes FROM cpc_current GROUP BY 1)
+SELECT p.id AS patent_id, p.date, p.title, coalesce(inv.inventors, []) AS inventors,
+       coalesce(asg.assignees, []) AS assignees, coalesce(cls.classes, []) AS classes
+FROM patent p LEFT JOIN inv ON inv.patent_id = p.id LEFT JOIN asg ON asg.patent_id = p.id
+LEFT JOIN cls ON cls.patent_id = p.id
+"""
+
+
 def entity_search(spark: SparkSession, data_dir: str, prefix: str = "H0", matched_only: bool = True) -> DataFrame:
     """Nested patents with a CPC group starting with ``prefix``; optionally only the matching groups."""
     nested = nested_patents(spark, data_dir)
@@ -172,6 +187,9 @@ def entity_search(spark: SparkSession, data_dir: str, prefix: str = "H0", matche
                                      F.size("inventors").alias("n_inventors"))
 
 
+ENTITY_SEARCH_SQL = "SELECT patent_id, date, list_filter(classes, lambda c: starts_with(c, 'H0')) AS classes, len(inventors)::INTEGER AS n_inventors FROM (" + NESTED_PATENTS_SQL + ") q WHERE len(list_filter(classes, lambda c: starts_with(c, 'H0'))) > 0"
+
+
 def repeat_inventors(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
     """Links of inventors with more than ``more_than`` distinct patents."""
     links = cohorts.distinct_links(_t(spark, data_dir, "patent_inventor"))

@@ -28,8 +28,8 @@ from patent_spark.sources.tables import checkpointed, read_table
 Plan = list[tuple[Counter, int]]  # configurations with the number of sequences that follow each
 END = (0).to_bytes(4, "little")  # the token that ends each document
 RANKED_TOGETHER = 1_000_000
-# Share of each configuration that rounding leaves to best fit, which needs loose pieces to fill gaps with.
-LOOSE = 0.2
+# Shares of the solution that rounding tries to leave to best fit, which fills gaps better with more loose pieces.
+LOOSE = (0, 0.1, 0.3, 1)
 
 
 class TokenBytes:
@@ -121,9 +121,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 300)
         used[frozenset(found.items())] += step
         for length, n in found.items():
             cover[place[length]] += step * n / wanted[place[length]]
+    weights = [(items, weight / max(1, cover.max())) for items, weight in used.most_common()]
+    return min((_rounded(weights, dict(left), share, capacity) for share in LOOSE), key=lambda plan: sum(times for _, times in plan))
+
+
+def _rounded(weights: list[tuple[frozenset, float]], left: dict[int, int], share: float, capacity: int) -> Plan:
+    """Whole sequences for all but ``share`` of every configuration's weight, and best fit for the rest of ``left``."""
     plan: Plan = []
-    for items, weight in used.most_common():
-        times = min([int(weight * (1 - LOOSE) / max(1, cover.max())), *(left[length] // n for length, n in items)])
+    for items, weight in weights:
+        times = min([int(weight * (1 - share)), *(left[length] // n for length, n in items)])
         if times:
             plan.append((Counter(dict(items)), times))
             for length, n in items:

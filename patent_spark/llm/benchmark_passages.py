@@ -17,11 +17,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patent_spark.llm.words import texts
+from patent_spark.llm.words import WORD_BYTES, texts
 from patent_spark.sources.tables import read_table
 
-# Only ASCII digits and letters and all other characters beyond ASCII make words; A-Z count as a-z.
-WORD_BYTES = bytes(c | 0x20 if 0x41 <= c <= 0x5A else c if c > 0x7F or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else 0x20 for c in range(256))
 # Benchmark text that is broadcast at once; a larger benchmark goes through the index in several blocks.
 BLOCK_BYTES = 32 << 20
 

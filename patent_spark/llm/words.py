@@ -15,6 +15,8 @@ import xxhash
 # Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+# Only ASCII digits and letters and all other characters beyond ASCII make words in a comparison of wording; A-Z count as a-z.
+WORD_BYTES = bytes(c | 0x20 if 0x41 <= c <= 0x5A else c if c > 0x7F or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else 0x20 for c in range(256))
 
 
 class Memo(dict):

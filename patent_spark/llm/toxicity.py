@@ -1,4 +1,4 @@
-"""Toxicity scores from logistic regression over hashed words, word pairs and skip-grams.
+"""Toxicity scores from logistic regression over hashed words, stems, word pairs and skip-grams.
 
 FTRL-proximal training gives every weight its own rate and sets most weights to
 zero, so the model is a small table that is broadcast to score the corpus.
@@ -10,20 +10,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patent_spark.llm.words import WORD_BYTES, mixed, texts, window_hashes, word_hashes
+from patent_spark.llm.words import WORD_BYTES, Memo, mixed, texts, window_hashes, word_hashes
 from patent_spark.sources.tables import read_table
 
 WEIGHTS = 1 << 18
 BIAS = WEIGHTS
+# Words that share their first characters mostly share their stem, which helps with inflected and compound words.
+STEM_CHARACTERS = 5
+
+_stems = Memo(lambda word: xxhash.xxh3_64_intdigest(word.decode()[:STEM_CHARACTERS].encode(), seed=1))
 
 
 def _features(text: bytes) -> np.ndarray:
-    """Numbers of the distinct words, neighbouring pairs and pairs with one word between, and the bias."""
-    hashes = word_hashes(text.translate(WORD_BYTES).split())
+    """Numbers of the distinct words and stems, neighbouring pairs and pairs with one word between, and the bias."""
+    words = text.translate(WORD_BYTES).split()
+    hashes, stems = word_hashes(words), np.fromiter(map(_stems.__getitem__, words), np.uint64, len(words))
     skips = mixed(hashes[:-2] * np.uint64(3) + hashes[2:])
-    found = np.concatenate([mixed(hashes), window_hashes(hashes, 2), skips]) % np.uint64(WEIGHTS)
+    found = np.concatenate([mixed(hashes), mixed(stems), window_hashes(hashes, 2), skips]) % np.uint64(WEIGHTS)
     return np.append(np.unique(found).astype(np.int32), np.int32(BIAS))
 
 
@@ -48,13 +54,14 @@ def _train(rows: list[tuple[np.ndarray, int]], passes: int, rate: float, l1: flo
     return weights(slice(None))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 4, rate: float = 0.1, l1: float = 1.0, l2: float = 1.0) -> dict[int, float]:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 4, rate: float = 0.3, l1: float = 0.08, l2: float = 1.0) -> dict[int, float]:
     """Fit the classifier on at most ``max_rows`` labelled documents and return its non-zero weights.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1; nulls are not used, of several labels the highest
     counts). The sample takes the smallest hashes of the ids and is trained in one
-    task, in the order of the ids, so that equal input gives equal weights.
+    task, in the order of the ids, so that equal input gives equal weights. ``l1`` is
+    the sparsity per root of the number of rows, as chance slopes add up that way.
     """
     labels = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -64,7 +71,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int
         seen = [(doc_id, text, label) for part in parts for doc_id, text, label in zip(part.column("doc_id").to_pylist(), map(_features, texts(part)), part.column("toxic").to_pylist())]
         if seen:
             seen.sort(key=lambda row: (row[0], len(row[1])))
-            found = _train([(features, label) for _, features, label in seen], passes, rate, l1, l2)
+            found = _train([(features, label) for _, features, label in seen], passes, rate, l1 * len(seen) ** 0.5, l2)
             used = np.append(np.flatnonzero(found[:BIAS]), BIAS)
             yield pa.record_batch([pa.array(used), pa.array(found[used])], ["feature", "weight"])
 

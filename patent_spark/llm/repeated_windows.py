@@ -19,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patent_spark.llm.words import covered, signed, texts, window_hashes, word_hashes
+from patent_spark.llm.words import WordHasher, covered, signed, texts, window_hashes
 from patent_spark.sources.tables import read_table
 
 SHORT_RUN = 8
+_hash_words = WordHasher()
 
 
 def _smallest(values: np.ndarray, span: int) -> np.ndarray:
@@ -34,14 +35,13 @@ def _smallest(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (span - have)], values[span - have:]) if span > have else values
 
 
-def _windows(text: bytes, size: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The words of a text, and for each window its hash and the hash that it is filed under."""
-    words = text.split()
-    if len(words) < size:
-        return words, np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = word_hashes(words)
+def _windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of a text, its hash and the hash that it is filed under."""
+    hashes = _hash_words(text)
+    if len(hashes) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     run = min(SHORT_RUN, size)
-    return words, window_hashes(hashes, size), _smallest(window_hashes(hashes, run), size - run + 1)
+    return window_hashes(hashes, size), _smallest(window_hashes(hashes, run), size - run + 1)
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -55,18 +55,19 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     give equal results; a row without an id loses nothing and removes nothing.
     Two different windows share a 64-bit hash about once in 10**19 pairs.
     """
-    docs = docs.select("doc_id", "text")
+    # Both joins below read the same shuffled texts, as long as rows without an id stay apart.
+    nameless, docs = (docs.select("doc_id", "text").filter(f"doc_id is {state}") for state in ("null", "not null"))
 
     def filed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [np.unique(_windows(text, size)[2]) for text in texts(part)]
+            found = [np.unique(_windows(text, size)[1]) for text in texts(part)]
             yield pa.record_batch([part.column("doc_id").take(_rows(found)), signed(_joined(found))], ["doc_id", "run"])
 
     def candidates(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found = []
             for text, runs in zip(texts(part), part.column("runs")):
-                _, windows, under = _windows(text, size)
+                windows, under = _windows(text, size)
                 found.append(np.unique(windows[np.isin(under, runs.values.to_numpy().view(np.uint64))]))
             yield pa.record_batch([part.column("doc_id").take(_rows(found)), signed(_joined(found))], ["doc_id", "window"])
 
@@ -76,8 +77,7 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
             for text, repeated in zip(texts(part), part.column("repeated")):
                 words, removed = text.split(), []
                 if repeated.is_valid:
-                    words, windows, _ = _windows(text, size)
-                    starts = np.flatnonzero(np.isin(windows, repeated.values.to_numpy().view(np.uint64)))
+                    starts = np.flatnonzero(np.isin(window_hashes(_hash_words(text), size), repeated.values.to_numpy().view(np.uint64)))
                     gone = covered(starts, size, len(words))
                     turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
                     removed = [{"start": int(a), "end": int(b)} for a, b in turns.reshape(-1, 2)]
@@ -89,13 +89,13 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
                                   ["doc_id", "n_words", "removed", "kept_text"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    runs = docs.filter("doc_id is not null").mapInArrow(filed, f"doc_id {id_type}, run long")
+    runs = docs.mapInArrow(filed, f"doc_id {id_type}, run long")
     shared = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("run")
     open_docs = runs.join(shared, "run").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     windows = docs.join(open_docs, "doc_id").mapInArrow(candidates, f"doc_id {id_type}, window long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     repeated = windows.join(first, "window").filter("doc_id > low").groupBy("doc_id").agg(F.collect_set("window").alias("repeated"))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
+    return docs.join(repeated, "doc_id", "left").union(nameless.withColumn("repeated", F.lit(None))).mapInArrow(
         cut, f"doc_id {id_type}, n_words long, removed array<struct<start:long,end:long>>, kept_text string")
 
 

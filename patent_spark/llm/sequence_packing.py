@@ -43,7 +43,7 @@ class TokenBytes:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words = Memo(self._encode, limit=400_000)
+        self._words = Memo(self._encode, limit=700_000)
 
     def _encode(self, word: bytes) -> bytes:
         # A full stop or comma after a letter is a token of its own.

@@ -6,7 +6,7 @@ overlap with that union bounds its overlap with every member. Only groups whose
 bound reaches the threshold are opened and compared member by member.
 
 The groups that a document has to visit follow from its rarest shingles. If two
-sets are similar enough, they share one of the first ``(1 - similarity) * size``
+sets are similar enough, they share some of the first ``(1 - similarity) * size``
 shingles of any common order, so documents are sent to the groups of those
 shingles alone. No link is lost, whatever the order; putting frequent shingles
 last keeps passages that many documents share from filling the groups.
@@ -22,21 +22,23 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from patent_spark.llm.components import connected
-from patent_spark.llm.words import mixed, signed, texts, window_hashes, word_hashes
+from patent_spark.llm.words import LOWER, WordHasher, signed, texts, window_hashes
 from patent_spark.sources.tables import checkpointed, read_table
 
 # Counters of the shingle order: a fixed number, whatever the input.
 COUNTERS = 1 << 16
 # Shingles that one task compares at once; larger groups are split into slices that meet in pairs.
 GROUP_SHINGLES = 6_000_000
+# Similar sets share one rare shingle, and one more for every further shingle that counts as rare. One in this many is added,
+# so that documents which only share a passage have too few in common and need not be compared.
+SPARE = 12
+_hash_words = WordHasher(LOWER)
 
 
 def _shingles(text: bytes, words: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles; the whole sequence counts as one if it is shorter."""
-    found = text.lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    return np.unique(window_hashes(word_hashes(found), min(words, len(found))))
+    found = _hash_words(text)
+    return np.unique(window_hashes(found, min(words, len(found)))) if len(found) else found
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -85,23 +87,24 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 
     def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            tokens, digests, lengths = [], [], []
+            found = []
             for text in texts(part):
-                found = _shingles(text, words)
-                if len(found):
-                    first = len(found) - -(-percent * len(found) // 100) + 1
-                    order = np.argsort(frequency.value[(found >> np.uint64(48)).astype(np.int64)], kind="stable")
-                    tokens.append(found[order[:first]])
-                    digests.append(_digest(found))
-                    lengths.append(first)
-            if tokens:
-                yield pa.record_batch([signed(np.concatenate(tokens)), signed(np.repeat(np.array(digests, np.uint64), lengths))], ["token", "digest"])
-
-    rare = docs.filter("doc_id is not null").mapInArrow(rarest, "token long, digest long")
-    shared = rare.groupBy("token").agg(F.min("digest").alias("lead"), F.max("digest").alias("last")).filter("lead < last")
-    members = checkpointed(rare.join(shared.select("token", "lead"), "token").select("digest", "lead").distinct().join(stands, "digest"))
-    slices = members.groupBy("lead").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).alias("slices"))
-    own = F.pmod("digest", "slices")
+                own = _shingles(text, words)
+                first = len(own) - -(-percent * len(own) // 100) + 1 + len(own) // SPARE if len(own) else 0
+                found.append(own[np.argsort(frequency.value[(own >> np.uint64(48)).astype(np.int64)], kind="stable")[:first]])
+            rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
+            # 48 bits are enough to find candidates and shuffle better; the comparison uses whole hashes.
+            yield pa.record_batch([signed((np.concatenate(found) if found else np.empty(0, np.uint64)) >> np.uint64(16)), part.column("doc_id").take(pa.array(rows))], ["token", "doc_id"])
+
+    rare = docs.filter("doc_id is not null").mapInArrow(rarest, f"token long, doc_id {id_type}")
+    shared = rare.groupBy("token").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).filter("lead < last").select("token", "lead")
+    # Only the documents that stand for their set go on, each with the leads of the rare shingles that it shares.
+    able = (rare.join(shared, "token").select("doc_id", "lead").join(stands, F.col("doc_id") == F.col("node"))
+            .groupBy("node").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.collect_set("lead").alias("leads"))
+            .filter(F.col("n") >= 1 + F.floor(percent * F.col("size") / (100 * SPARE))))
+    members = checkpointed(able.select("node", "size", F.explode("leads").alias("lead")))
+    slices = members.groupBy("lead").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).alias("slices"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    own = F.pmod(F.xxhash64("node"), F.col("slices"))
     visits = (members.join(slices, "lead")
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
               .select("node", F.struct("lead", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b")).alias("visit"))

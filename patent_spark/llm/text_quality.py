@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patent_spark.llm.words import Memo, covered, texts, window_hashes, word_hashes
+from patent_spark.llm.words import Memo, WordHasher, covered, texts, window_hashes
 from patent_spark.sources.tables import checkpointed, read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -52,12 +52,13 @@ class Vocabularies:
 
 
 _loaded: dict[str, Vocabularies] = {}
+_hash_words = WordHasher()
 
 
 def _surface(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
     """Characters in words, symbols, repeated lines, and words in three-word windows that occur again."""
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = window_hashes(word_hashes(words), 3)
+    windows = window_hashes(_hash_words(text), 3)
     _, place, times = np.unique(windows, return_inverse=True, return_counts=True)
     repeated = int(covered(np.flatnonzero(times[place] > 1), 3, len(words)).sum())
     return len(text.translate(None, NOT_CHARACTERS)), len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated

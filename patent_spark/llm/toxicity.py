@@ -10,26 +10,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patent_spark.llm.words import WORD_BYTES, Memo, mixed, texts, window_hashes, word_hashes
+from patent_spark.llm.words import WORD_BYTES, WordHasher, mixed, texts, window_hashes
 from patent_spark.sources.tables import read_table
 
 WEIGHTS = 1 << 18
 BIAS = WEIGHTS
-# Words that share their first characters mostly share their stem, which helps with inflected and compound words.
-STEM_CHARACTERS = 5
-
-_stems = Memo(lambda word: xxhash.xxh3_64_intdigest(word.decode()[:STEM_CHARACTERS].encode(), seed=1))
+# Words that share their first bytes mostly share their stem, which helps with inflected and compound words.
+STEM_BYTES = 6
+_hash_words = WordHasher(WORD_BYTES)
 
 
 def _features(text: bytes) -> np.ndarray:
     """Numbers of the distinct words and stems, neighbouring pairs and pairs with one word between, and the bias."""
-    words = text.translate(WORD_BYTES).split()
-    hashes, stems = word_hashes(words), np.fromiter(map(_stems.__getitem__, words), np.uint64, len(words))
+    hashes, stems = _hash_words(text), _hash_words(text, first=STEM_BYTES)
     skips = mixed(hashes[:-2] * np.uint64(3) + hashes[2:])
-    found = np.concatenate([mixed(hashes), mixed(stems), window_hashes(hashes, 2), skips]) % np.uint64(WEIGHTS)
+    found = np.concatenate([mixed(hashes), mixed(stems + np.uint64(1)), window_hashes(hashes, 2), skips]) % np.uint64(WEIGHTS)
     return np.append(np.unique(found).astype(np.int32), np.int32(BIAS))
 
 

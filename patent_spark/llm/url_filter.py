@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     grams = checkpointed(cut.groupBy("gram").agg(*[F.sum(F.when(F.col("known") == c, F.col("n")).otherwise(0)).alias(c) for c in ("allow", "block")]))
     scored = checkpointed(cut.join(_log_ratios(grams, order, weight), "gram").groupBy("host", "path", "known").agg(F.avg("ratio").alias("ratio")))
     middle = scored.groupBy().agg(*[F.percentile_approx(F.when(F.col("known") == c, F.col("ratio")), 0.5).alias(c) for c in ("allow", "block")]).first()
-    threshold = (middle.allow + middle.block) / 2 if None not in middle else float("-inf")
+    threshold = (middle.allow + middle.block) / 2 if None not in tuple(middle) else float("-inf")
     scores = scored.select(F.col("host").alias("h"), F.col("path").alias("p"), (F.col("ratio") - threshold).alias("score"))
     return pages.join(scores, reduce(Column.__and__, [F.col("host") == F.col("h"), F.col("path") == F.col("p")]), "left").select(
         "page_id", "host", "path", "ruled.rule", F.coalesce("ruled.verdict", F.when(F.col("score") < 0, "block").otherwise("allow")).alias("verdict"), "score")

@@ -85,14 +85,14 @@ def capitalize_first(c) -> Column:
 def name_key(c) -> Column:
     """Normalised given or family name for dictionary look-ups.
 
-    Lower-cases (NULL as empty), drops leading initials or titles of up to six
-    letters or hyphens ending in ``.`` or ``-`` and followed by a space, cuts
-    at the first space and upper-cases the first letter: ``J. Ann`` and
-    ``Ann J.`` both give ``Ann``.
+    The first word that is no initial or title, in lower case with a capital
+    first letter; initials and titles are words of up to six letters that end
+    in ``.`` or ``-``. ``J. K. Ann`` and ``Ann J.`` both give ``Ann``. A name of
+    initials alone gives its first one; NULL gives the empty string.
     """
-    lowered = F.lower(F.coalesce(_col(c), F.lit("")))
-    stripped = F.regexp_replace(lowered, r"^([a-z-]{0,6}[.-])+ | +.*", "")
-    return capitalize_first(stripped)
+    words = F.split(F.lower(F.coalesce(_col(c), F.lit(""))), " ")
+    names = F.filter(words, lambda word: ~((F.length(word) <= 7) & F.right(word, F.lit(1)).isin(".", "-")))
+    return capitalize_first(F.coalesce(F.get(names, 0), F.get(words, 0)))
 
 
 def full_name(*parts) -> Column:

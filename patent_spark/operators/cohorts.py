@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patent_spark.functions.columns import fill_country, pad_fips, weighted_probability
+from patent_spark.functions.columns import pad_fips, weighted_probability
 
 
 def _cols(cols) -> list[str]:
@@ -156,7 +156,7 @@ def with_group_stats(links: DataFrame, locations: DataFrame) -> DataFrame:
     among links with a known location. Repeated link rows are kept.
     """
     places = locations.select(F.col("id").alias("location_id"),
-                              fill_country(F.col("country"), F.col("state")).alias("_country"))
+                              F.coalesce("country", F.when(F.col("state").isNotNull(), "US")).alias("_country"))
     per_patent = (
         links.join(places, "location_id", "left")
         .groupBy("patent_id")

@@ -135,7 +135,8 @@ def name_dictionary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 NAME_DICTIONARY_SCORES_SQL = r"""
 WITH i AS (
   SELECT id AS inventor_id, male_flag,
-         regexp_replace(lower(coalesce(name_first, '')), '^([a-z-]{0,6}[.-])+ | +.*', '', 'g') AS g FROM inventor),
+         coalesce(list_filter(string_split(lower(coalesce(name_first, '')), ' '), lambda w: NOT (length(w) <= 7 AND right(w, 1) IN ('.', '-')))[1],
+                  string_split(lower(name_first), ' ')[1]) AS g FROM inventor),
 k AS (SELECT inventor_id, male_flag, upper(substr(g, 1, 1)) || substr(g, 2) AS given FROM i),
 s AS (
   SELECT id,

@@ -25,7 +25,7 @@ def application_number_of(records: DataFrame | None = None) -> Column:
 
 
 def _n_events() -> Column:
-    return F.coalesce(F.size(F.col(HISTORY)), F.lit(0))
+    return F.when(F.col(HISTORY).isNull(), 0).otherwise(F.size(F.col(HISTORY)))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:

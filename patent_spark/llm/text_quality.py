@@ -38,17 +38,28 @@ class Vocabularies:
         with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         bytewise = tiktoken.Encoding("multilingual", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._is_byte = np.array([pieces.is_byte(k) for k in range(pieces.get_piece_size())])
-        self._pieces = Memo(lambda word: np.array(pieces.encode(word.decode()), np.uint16).tobytes())
-        self._tokens = Memo(lambda word: len(bytewise.encode_ordinary(" " + word.decode())))
+        size = pieces.get_piece_size()
+        self._is_byte = np.array([pieces.is_byte(k) for k in range(size)])
+        most = 0xFFFF - size
+
+        def encode(word: bytes) -> bytes:
+            """The word's pieces, then its number of byte-level tokens as values above all pieces."""
+            text = word.decode()
+            times, rest = divmod(len(bytewise.encode_ordinary(" " + text)), most)
+            return np.array(pieces.encode(text) + [size + most] * times + [size + rest], np.uint16).tobytes()
+
+        self._words = Memo(encode, limit=500_000)
 
     def measure(self, words: list[bytes], n_chars: int) -> tuple[int, float, float, float, float]:
         """Number of pieces, then the values of :data:`MEASURES`."""
-        ids = np.frombuffer(b"".join(map(self._pieces.__getitem__, words)), np.uint16)
-        counts = np.bincount(ids, minlength=len(self._is_byte))
+        size = len(self._is_byte)
+        found = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.uint16)
+        ids = found[found < size]
+        n_tokens = int(found[found >= size].sum(dtype=np.int64)) - size * (len(found) - len(ids))
+        counts = np.bincount(ids, minlength=size)
         shares = counts[counts > 0] / len(ids)
         entropy = float(-(shares * np.log2(shares)).sum()) / math.log2(max(2, len(ids)))
-        return len(ids), n_chars / len(ids), n_chars / sum(map(self._tokens.__getitem__, words)), counts[self._is_byte].sum() / len(ids), entropy
+        return len(ids), n_chars / len(ids), n_chars / n_tokens, counts[self._is_byte].sum() / len(ids), entropy
 
 
 _loaded: dict[str, Vocabularies] = {}

@@ -107,10 +107,11 @@ def judge_quality(docs: DataFrame, vocabularies: str, group: str = "lang", width
     bands = found.filter("not base_failed").groupBy(F.col("grp").alias("band")).agg(
         F.count("*").alias("texts"), *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES])
     slack = width * F.sqrt(F.greatest(F.lit(1.0), settled / F.greatest(F.lit(1), F.col("n_tokens"))))
+    least_spread = F.lit(0.01)  # where most texts measure the same, a small difference is still normal
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
-        inside &= F.abs(F.col(m) - middle) <= slack * (high - low)
+        inside &= F.abs(F.col(m) - middle) <= slack * F.greatest(high - low, least_spread)
     verdict = ~F.col("base_failed") & F.coalesce((F.col("texts") < least) | inside, F.lit(True))
     return (found.join(bands, F.col("grp").eqNullSafe(F.col("band")), "left")
             .select("doc_id", *counts, *MEASURES, "base_failed", verdict.alias("kept")))

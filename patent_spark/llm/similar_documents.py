@@ -26,7 +26,10 @@ from patent_spark.llm.words import LOWER, WordHasher, signed, texts, window_hash
 from patent_spark.sources.tables import checkpointed, read_table
 
 # Counters of the shingle order: a fixed number, whatever the input.
-COUNTERS = 1 << 16
+COUNTER_BITS = 20
+COUNTERS = 1 << COUNTER_BITS
+# A shingle is counted as frequent where so many of this many shingles, read one after the other, are the same.
+FREQUENT, READ_TOGETHER = 4, 4_000_000
 # Shingles that one task compares at once; larger groups are split into slices that meet in pairs.
 GROUP_SHINGLES = 6_000_000
 # Similar sets share one rare shingle, and one more for every further shingle that counts as rare. One in this many is added,
@@ -41,6 +44,19 @@ def _shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(window_hashes(found, min(words, len(found)))) if len(found) else found
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count_frequent(held: list[np.ndarray], counts: np.ndarray) -> None:
+    """Add the shingles that many of the held sets share to the counters, and let go of the sets."""
+    if held:
+        shingles, seen = np.unique(np.concatenate(held), return_counts=True)
+        often = seen >= FREQUENT
+        np.add.at(counts, _counter(shingles[often]), seen[often])
+        held.clear()
+
+
 def _digest(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
@@ -61,15 +77,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     def sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         names = ["doc_id", "n_shingles", "digest", "counter", "n"]
+        held, waiting = [], 0
         for part in parts:
             sizes, digests = [], []
             for text in texts(part):
                 found = _shingles(text, words)
-                counts += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+                held.append(found)
+                waiting += len(found)
+                if waiting > READ_TOGETHER:
+                    _count_frequent(held, counts)
+                    waiting = 0
                 sizes.append(len(found))
                 digests.append(_digest(found))
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.record_batch([part.column("doc_id"), pa.array(sizes, pa.int64()), signed(np.array(digests, np.uint64)), none, none], names)
+        _count_frequent(held, counts)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
         yield pa.record_batch([none.cast(id_arrow), none, none, pa.array(used), pa.array(counts[used])], names)
@@ -81,8 +103,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     stands = base.filter("doc_id is not null and n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     counts = np.zeros(COUNTERS, np.int64)
-    for row in found.filter("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        counts[row.counter] = row.n
+    frequent = found.filter("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[frequent.column("counter").to_numpy()] = frequent.column("n").to_numpy()
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +113,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
             for text in texts(part):
                 own = _shingles(text, words)
                 first = len(own) - -(-percent * len(own) // 100) + 1 + len(own) // SPARE if len(own) else 0
-                found.append(own[np.argsort(frequency.value[(own >> np.uint64(48)).astype(np.int64)], kind="stable")[:first]])
+                found.append(own[np.argsort(frequency.value[_counter(own)], kind="stable")[:first]])
             rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
             # 48 bits are enough to find candidates and shuffle better; the comparison uses whole hashes.
             yield pa.record_batch([signed((np.concatenate(found) if found else np.empty(0, np.uint64)) >> np.uint64(16)), part.column("doc_id").take(pa.array(rows))], ["token", "doc_id"])

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from patent_spark.llm.components import connected
@@ -119,7 +120,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
             yield pa.record_batch([signed((np.concatenate(found) if found else np.empty(0, np.uint64)) >> np.uint64(16)), part.column("doc_id").take(pa.array(rows))], ["token", "doc_id"])
 
     rare = docs.filter("doc_id is not null").mapInArrow(rarest, f"token long, doc_id {id_type}")
-    shared = rare.groupBy("token").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).filter("lead < last").select("token", "lead")
+    shared = rare.groupBy("token").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).filter("n > 1").select("token", "lead")
     # Only the documents that stand for their set go on, each with the leads of the rare shingles that it shares.
     able = (rare.join(shared, "token").select("doc_id", "lead").join(stands, F.col("doc_id") == F.col("node"))
             .groupBy("node").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.collect_set("lead").alias("leads"))
@@ -132,13 +133,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
               .select("node", F.struct("lead", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b")).alias("visit"))
               .groupBy("node").agg(F.collect_set("visit").alias("visits")))
 
+    def compressed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for part in parts:
+            yield pa.record_batch([part.column("doc_id"), pa.array([pack(text) for text in texts(part)], pa.binary())], ["doc_id", "packed"])
+
     def links(group: pa.Table) -> pa.Table:
-        sets = [_shingles(text, words) for text in texts(group)]
+        unpack = zstandard.ZstdDecompressor().decompress
+        sets = [_shingles(unpack(text), words) for text in texts(group, "packed")]
         nodes = group.column("node")
         one, other = link_sets(sets, percent)
         return pa.table({"a": nodes.take(pa.array(one, pa.int64())), "b": nodes.take(pa.array(other, pa.int64()))})
 
-    edges = (docs.join(visits, docs.doc_id == visits.node).select("node", "text", F.explode("visits").alias("visit"))
+    # Texts travel compressed, since some visit several groups.
+    sent = docs.filter("doc_id is not null").mapInArrow(compressed, f"doc_id {id_type}, packed binary")
+    edges = (sent.join(visits, F.col("doc_id") == F.col("node")).select("node", "packed", F.explode("visits").alias("visit"))
              .groupBy("visit").applyInArrow(links, f"a {id_type}, b {id_type}"))
     roots = connected(edges).withColumnRenamed("id", "node")
     classes = stands.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class"))

@@ -27,6 +27,7 @@ from patent_spark.sources.tables import checkpointed, read_table
 
 Plan = list[tuple[Counter, int]]  # configurations with the number of sequences that follow each
 END = (0).to_bytes(4, "little")  # the token that ends each document
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # of ASCII, without the apostrophe, which may belong to a word
 RANKED_TOGETHER = 1_000_000
 # Shares of the solution that rounding tries to leave to best fit, which fills gaps better with more loose pieces.
 LOOSE = (0, 0.1, 0.3, 1)
@@ -40,16 +41,24 @@ class TokenBytes:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._merge = self._tokenizer.model.tokenize
         self._words = Memo(self._encode, limit=700_000)
+        # Lower-case Latin letters as the vocabulary spells their bytes.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._letters = {k: spell(chr(k))[0][0] for k in range(0x61, 0x180) if chr(k).isalpha() and chr(k).lower() == chr(k)}
 
     def _encode(self, word: bytes) -> bytes:
-        # A full stop or comma after a letter is a token of its own.
-        if len(word) > 1 and word[-1:] in b".," and 0x61 <= word[-2] <= 0x7A:
-            return self._words[word[:-1]] + self._words[word[-1:]]
-        return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if self._letters.keys() >= set(map(ord, text)):  # one run of letters that normalisation leaves as it is
+            return np.array([token.id for token in self._merge(text.translate(self._letters))], "<u4").tobytes()
+        # Punctuation after a letter has tokens of its own.
+        head = text.rstrip(PUNCTUATION)
+        if head != text and ord(head[-1:] or " ") in self._letters:
+            return self._words[head.encode()] + self._words[text[len(head):].encode()]
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, text: bytes) -> bytes:
         if b"<|" in text:  # may spell a special token, whose case counts

@@ -149,6 +149,17 @@ def test_packing_is_a_round_trip_without_gaps(spark, odd_docs):
         assert ids[row.doc_id] == whole.encode(row.text or "", add_special_tokens=False).ids + [0]
 
 
+def test_word_by_word_tokens_equal_those_of_the_whole_text(spark, small_dir):
+    # the second text is made up for the test
+    from tokenizers import Tokenizer
+
+    plain, own = Tokenizer.from_file(WORD_VOCABULARY), sequence_packing.TokenBytes(WORD_VOCABULARY)
+    odd = "It's o'clock! don't!? Straße ŉ ĳ µm ªº naïve, nai\u0308ve, É! e\u0301. ((a)) a'' 'll we'll. 12,5% x² ß*** 漢字! a\u00a0b -- ſ K <|endoftext|> a_b"
+    texts = [row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").filter("text is not null").select("text").collect()]
+    for text in [odd, odd.replace("<|endoftext|>", ""), *odd.split(), *texts]:
+        assert np.frombuffer(own(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_hold_every_piece_and_beat_simple_best_fit():
     chosen = np.random.default_rng(1)
     lengths = Counter(chosen.integers(300, 380, 3000).tolist())

@@ -1,80 +1,63 @@
-"""Parsing stored HTML pages into rows: class schedules and legacy result listings.
+"""Rows from stored HTML pages: class schedules and legacy result listings.
 
-Pages are rows of a table (one page per row). Lines are exploded with
-their position, so each page is scanned once by Spark's generators and
-regular expressions; no page is parsed on the driver.
+A page is cut into table rows and cells by array functions, and a cell counts as
+the text that a reader sees. Each page is parsed on its own inside Spark, without
+a shuffle of its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Markers of the schedule table and of the page footer on class-schedule pages.
-SCHEDULE_START = "<table summary"
-SCHEDULE_END = "Start global footer"
-# Subclass code inside the second cell's link, and the description in the fifth cell.
-SUBCLASS_CODE = r"', '([0-9.]+)'"
-SUBCLASS_TEXT = r"> *([A-Za-z][^>]+)<"
-TITLE = r">([^<]+)</"
+# Entities of the stored pages and what they show; the ampersand comes last.
+ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
-def _lines(pages: DataFrame, key: str, html: str) -> DataFrame:
-    return pages.select(key, F.posexplode(F.split(F.col(html), r"\n+")).alias("pos", "line"))
+def visible_text(html: Column) -> Column:
+    """What a reader sees of a piece of HTML: no tags, plain entities, single spaces."""
+    text = F.regexp_replace(html, "<[^>]*(>|$)", "")
+    for entity, shown in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(shown))
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def _rows(html: Column) -> Column:
+    """The part before the first table row, then one element per row."""
+    return F.split(html, "(?i)<tr[^>]*>")
+
+
+def _cells(row: Column) -> Column:
+    return F.transform(F.slice(F.split(row, "(?i)<td[^>]*>"), 2, F.length(row) + 1), visible_text)
 
 
 def class_schedules(pages: DataFrame, key: str = "page_id", code: str = "code", html: str = "html") -> DataFrame:
-    """One row per subclass of each class-schedule page.
-
-    The schedule runs from the first ``<table summary`` line to the page
-    footer; its first line holds the class title; table rows after the
-    first two are subclasses, whose cells are split on ``</td>``; a row
-    with more than five cells gives the subclass code (kept as text, plus
-    a numeric column) and its description. Output: ``class``,
-    ``description``, ``position``, ``subclass``, ``subclass_number`` and
-    ``subclass_description``.
+    """One row per subclass of each stored class-schedule page.
+
+    Returns ``class``, ``description`` (the schedule's title), ``position``
+    (order on the page, from 1), ``subclass``, ``subclass_number`` (null for
+    foreign-art entries, which have none) and ``subclass_description``. Headings
+    and notes have fewer cells and give no row, nor do pages without a schedule.
+    Of a class stored more than once, the page with the last id counts.
     """
-    lines = _lines(pages, key, html)
-    bounds = lines.groupBy(key).agg(
-        F.min(F.when(F.col("line").contains(SCHEDULE_START), F.col("pos"))).alias("_start"),
-        F.max(F.when(F.col("line").contains(SCHEDULE_END), F.col("pos"))).alias("_end"))
-    inside = lines.join(bounds, key).filter(F.col("pos").between(F.col("_start"), F.col("_end")))
-    titles = inside.filter(F.col("pos") == F.col("_start")).select(
-        key, F.regexp_extract("line", TITLE, 1).alias("description"))
-    rows = inside.filter(F.col("line").contains("<tr")).withColumn(
-        "_row", F.row_number().over(Window.partitionBy(key).orderBy("pos"))).filter(F.col("_row") > 2)
-    cells = rows.select(key, "_row", F.split("line", "</td>").alias("_c")).filter(F.size("_c") > 5)
-    parsed = cells.select(
-        key, (F.col("_row") - 2).alias("position"),
-        F.regexp_extract(F.get("_c", 1), SUBCLASS_CODE, 1).alias("subclass"),
-        F.rtrim(F.regexp_extract(F.get("_c", 4), SUBCLASS_TEXT, 1)).alias("subclass_description"),
-    ).filter((F.col("subclass") != "") & (F.col("subclass_description") != ""))
-    out = parsed.join(titles, key).join(pages.select(key, F.upper(F.col(code)).alias("class")), key)
-    return out.select("class", "description", F.col("position").cast("int"), "subclass",
-                      F.col("subclass").cast("double").alias("subclass_number"), "subclass_description")
-
-
-# A result row: index cell, id cell and name cell, each possibly wrapped in a link.
-LISTING_ROW = (r"<TR><TD[^>]*>\s*(\d+)\s*</TD>\s*<TD[^>]*>(?:<A [^>]*>)?\s*([^<]*?)\s*(?:</A>)?</TD>"
-               r"\s*<TD[^>]*>(?:<A [^>]*>)?([^<]*)")
-# The reported total on the "Results of Search" line: the number before the last word and period.
-LISTING_TOTAL = r"Results of Search[^\n]*?(\d+)\s\w+\.\s*$"
+    schedule = F.substring_index(F.expr(f"substring(`{html}`, locate('<table summary', `{html}`))"), "Start global footer", 1)
+    latest = (pages.filter(F.col(html).contains("<table summary")).groupBy(F.upper(F.trim(F.col(code))).alias("class"))
+              .agg(F.max_by(_rows(schedule), F.col(key)).alias("rows")))
+    entries = F.filter(F.transform(F.slice("rows", 2, F.size("rows")), _cells), lambda cells: (F.size(cells) == 5) & (F.get(cells, F.lit(1)) != ""))
+    return (latest.select("class", visible_text(F.get("rows", F.lit(0))).alias("description"), F.posexplode(entries).alias("place", "cells"))
+            .select("class", "description", (F.col("place") + 1).alias("position"), F.col("cells")[1].alias("subclass"),
+                    F.expr("try_cast(cells[1] AS double)").alias("subclass_number"), F.col("cells")[4].alias("subclass_description")))
 
 
 def result_listings(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """``(page_id, index, id, name, total)``: one row per hit of each legacy result-listing page.
+    """One row per hit of each stored result listing: ``page_id``, ``index``, ``id``, ``name``, ``total``.
 
-    Names have runs of white space squeezed and trailing space removed;
-    ``total`` is the number of hits the page reports for the whole search.
+    ``index`` is the rank within the search, ``id`` the linked number without
+    commas, ``name`` the title, and ``total`` the number of hits that the page
+    reports for the whole search (null if it reports none).
     """
-    text = F.col(html)
-    rows = pages.select(
-        key,
-        F.regexp_extract(text, "(?m)" + LISTING_TOTAL, 1).alias("_total"),
-        F.arrays_zip(F.regexp_extract_all(text, F.lit(LISTING_ROW), 1).alias("i"),
-                     F.regexp_extract_all(text, F.lit(LISTING_ROW), 2).alias("d"),
-                     F.regexp_extract_all(text, F.lit(LISTING_ROW), 3).alias("n")).alias("_rows"))
-    hits = rows.select(key, "_total", F.explode("_rows").alias("_r"))
-    name = F.regexp_replace(F.regexp_replace(F.col("_r.n"), r"\s+", " "), r"\s+$", "")
-    return hits.select(key, F.col("_r.i").cast("int").alias("index"), F.col("_r.d").alias("id"), name.alias("name"),
-                       F.when(F.col("_total") != "", F.col("_total").cast("bigint")).alias("total"))
+    total = F.regexp_extract(F.col(html), r"Results of Search.*: ([0-9,]+) (applications|patents)\.", 1)
+    hits = F.filter(F.transform(_rows(F.col(html)), _cells), lambda cells: F.size(cells) >= 3)
+    return (pages.select(F.col(key).alias("page_id"), F.replace(total, F.lit(","), F.lit("")).try_cast("bigint").alias("total"), F.explode(hits).alias("cells"))
+            .select("page_id", F.col("cells")[0].try_cast("int").alias("index"), F.replace(F.col("cells")[1], F.lit(","), F.lit("")).alias("id"),
+                    F.element_at("cells", -1).alias("name"), "total"))

@@ -191,7 +191,7 @@ def class_highlights(spark: SparkSession, data_dir: str, a: str = "inventor-a",
     """Main classes at both ends of the count difference between two result sets, and the most shared."""
     hits = _hits(spark, data_dir).filter(F.col("search_label").isin(a, b))
     one = hits.groupBy("search_label", C.normalize_guid("guid").alias("guid_norm")).agg(
-        F.first("cpcInventiveFlattened", ignorenulls=True).alias("cpc"))
+        F.max("cpcInventiveFlattened").alias("cpc"))  # copies may disagree
     classes = one.select("search_label", C.main_class("cpc").alias("main_class")).filter(
         F.col("main_class").isNotNull() & (F.col("main_class") != ""))
     return contrast.class_highlights(classes, "main_class", "search_label", a, b, k)
@@ -200,7 +200,7 @@ def class_highlights(spark: SparkSession, data_dir: str, a: str = "inventor-a",
 CLASS_HIGHLIGHTS_SQL = r"""
 WITH h AS (SELECT search_label, CASE WHEN contains(guid, '-') THEN guid ELSE regexp_replace(guid, '^([^0-9]*)([0-9]+)', '\1-\2-') END AS guid_norm, cpcInventiveFlattened FROM search_hit
            WHERE search_label IN ('inventor-a', 'inventor-b')),
-one AS (SELECT search_label, guid_norm, first(cpcInventiveFlattened) FILTER (WHERE cpcInventiveFlattened IS NOT NULL) AS cpc
+one AS (SELECT search_label, guid_norm, max(cpcInventiveFlattened) AS cpc
         FROM h GROUP BY 1, 2),
 c AS (SELECT substr(cpc, 4, 3) AS main_class, count(*) FILTER (WHERE search_label = 'inventor-a') AS n_a,
              count(*) FILTER (WHERE search_label = 'inventor-b') AS n_b

@@ -34,15 +34,15 @@ def write_partitioned(df: DataFrame, path: str, keys: dict[str, Column], mode: s
     """Write ``df`` partitioned by derived keys and reopen it with the declared schema.
 
     ``keys`` maps a partition column name to its expression. The data is
-    repartitioned by the keys first, so each task writes few partition
-    folders. ``mode`` is ``ignore`` (an existing dataset is left as it is)
+    rebalanced by the keys first: each task writes few partition folders,
+    and Spark splits a large key over several tasks. ``mode`` is ``ignore`` (an existing dataset is left as it is)
     or ``overwrite``. Partition values come back as text, keeping leading
     zeros, because the reopened dataset uses the written schema.
     """
     if mode not in ("ignore", "overwrite", "error", "errorifexists", "append"):
         raise ValueError(f"unsupported mode {mode}")
     out = df.withColumns(keys)
-    out.repartition(*[F.col(k) for k in keys]).write.mode(mode).partitionBy(*keys).format(fmt).save(path)
+    out.hint("rebalance", *[F.col(k) for k in keys]).write.mode(mode).partitionBy(*keys).format(fmt).save(path)
     return df.sparkSession.read.schema(out.schema).format(fmt).load(path)
 
 
@@ -74,13 +74,15 @@ def approx_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     One aggregation pass with a fixed-size sketch per column and task
     (``2^lg_config_k`` registers; relative standard error about
     ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default). Small
-    cardinalities are counted exactly by the sketch's list mode. NULLs are
-    not counted.
+    cardinalities are counted exactly by the sketch's list mode. The sketch
+    passes over empty strings, which are added as one value. NULLs are not
+    counted.
     """
     aggs = []
     for c in df.columns:
         sketch = F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)
-        aggs.append(F.hll_sketch_estimate(sketch).alias(f"d__{c}"))
+        has_empty = F.coalesce(F.max((F.col(c).cast("string") == "").cast("int")), F.lit(0))
+        aggs.append((F.hll_sketch_estimate(sketch) + has_empty).alias(f"d__{c}"))
         aggs.append(F.max(F.col(c).isNull()).alias(f"z__{c}"))
     wide = df.agg(*aggs)
     rows = F.array(*[

@@ -47,3 +47,21 @@ def test_approx_profile_close(spark, mid_dir):
     for r in jobs.approx_column_profile(spark, mid_dir).collect():
         n = con.execute(f'SELECT count(DISTINCT "{r.column_name}") FROM cpc_current').fetchone()[0]
         assert abs(r.approx_distinct - n) <= max(0.05 * n, 0 if n < 100 else 1), (r, n)
+
+
+def test_large_key_is_written_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    rows = spark.range(0, 200_000, 1, 8).select(F.concat(F.lit("10"), F.sha2(F.col("id").cast("string"), 256)).alias("id"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        back = bulk.write_partitioned(rows, path, {"k": bulk.prefix_key("id")}, mode="overwrite")
+    finally:
+        spark.conf.unset(size)
+    assert back.count() == 200_000
+    assert len([name for name in os.listdir(os.path.join(path, "k=10")) if name.endswith(".parquet")]) > 1
+
+
+def test_approx_profile_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("a",)], "v string")
+    assert bulk.approx_profile(df).first().approx_distinct == 3

@@ -1,9 +1,10 @@
 """Licence scans: known licence sentences, then ordered rules over their identifiers.
 
-Texts are cut into sentences, each is normalised to plain lower-case words and
-looked up among known licence sentences. The identifiers that a text gives, in
-order, are matched with the rules; a rule names the sentences that must follow
-one another, and longer rules come first.
+Known sentences are looked for wherever a sentence or a line begins, word by word:
+line breaks, comment marks and punctuation between the words do not count, and the
+sentence may go on. The identifiers that a text gives, in order, are matched with
+the rules; a rule names the sentences that must follow one another, and longer
+rules come first.
 """
 
 from __future__ import annotations
@@ -16,27 +17,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patent_spark.sources.tables import read_table
 
-# Identifier: normalised sentence as licences print it, or its beginning if it ends in "...".
+FREE = "free software you can redistribute it and or? modify it under the terms of the gnu"
+BY_FSF = "as? published by the free software foundation either? version"
+GIVEN = "released|licensed|distributed|available under"
+# Identifier: the sentence's first words. Words ending in "?" may be missing; "|" parts words that may stand for one another.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
+    "apache-notice": f"{GIVEN} the apache license version? v?2 0",
     "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at ...",
-    "mit-notice": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software ...",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies ...",
-    "as-is": "the software is provided as is without warranty of any kind ...",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted ...",
-    "bsd-source": "redistributions of source code must retain the above copyright notice ...",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice ...",
-    "bsd-endorse": "neither the name of ...",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license ...",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty ...",
-    "cc-by": "licensed under cc by 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-nd": "licensed under cc by nd 4 0",
-    "cc0": "licensed under cc0 1 0",
+    "apache-copy": "you may obtain a copy of the license at",
+    "mit-notice": f"{GIVEN} the mit license",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies",
+    "as-is": "the software is provided as is without warranty of any kind",
+    "isc-grant": "permission to use copy modify and or? distribute this software for any purpose with or without fee is hereby granted "
+                 "provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-source": "redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "neither the name of",
+    "gpl3-notice": f"{GIVEN} the gnu general public license version 3",
+    "gpl3-free": f"{FREE} general public license {BY_FSF} 3",
+    "gpl2-free": f"{FREE} general public license {BY_FSF} 2",
+    "gpl-free": f"{FREE} general public license",
+    "lgpl3-free": f"{FREE} lesser general public license {BY_FSF} 3",
+    "lgpl21-free": f"{FREE} lesser general public license {BY_FSF} 2 1",
+    "lgpl2-free": f"{FREE} library general public license {BY_FSF} 2",
+    "lgpl-free": f"{FREE} lesser|library general public license",
+    "agpl3-free": f"{FREE} affero general public license {BY_FSF} 3",
+    "agpl-free": f"{FREE} affero general public license",
+    "gpl-warranty": "distributed in the hope that it will be useful but without any warranty",
+    "mpl2-notice": "subject to the terms of the mozilla public license version|v 2 0",
+    "mpl11-notice": "subject to the mozilla public license version 1 1",
+    "cc-by": f"{GIVEN} cc by 4 0",
+    "cc-by-sa": f"{GIVEN} cc by sa 4 0",
+    "cc-by-nc": f"{GIVEN} cc by nc 4 0",
+    "cc-by-nd": f"{GIVEN} cc by nd 4 0",
+    "cc0": f"{GIVEN} cc0 1 0",
     "reserved": "all rights reserved",
 }
 # Licence: the sentences that must follow one another, whatever other text stands between them.
@@ -47,6 +63,17 @@ RULES = (
     ("MIT", ("mit-grant", "mit-condition", "as-is")),
     ("GPL", ("gpl-free", "gpl-warranty")),
     ("GPL", ("gpl-free",)),
+    ("GPL-3.0", ("gpl3-free",)),
+    ("GPL-2.0", ("gpl2-free",)),
+    ("LGPL-3.0", ("lgpl3-free",)),
+    ("LGPL-2.1", ("lgpl21-free",)),
+    ("LGPL-2.0", ("lgpl2-free",)),
+    ("LGPL", ("lgpl-free",)),
+    ("AGPL-3.0", ("agpl3-free",)),
+    ("AGPL", ("agpl-free",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("MPL-1.1", ("mpl11-notice",)),
+    ("ISC", ("isc-grant",)),
     ("GPL-3.0", ("gpl3-notice",)),
     ("Apache-2.0", ("apache-notice",)),
     ("MIT", ("mit-notice",)),
@@ -59,28 +86,34 @@ RULES = (
     ("Proprietary", ("reserved",)),
 )
 
-SENTENCE_END = re.compile(r"[.!?;:]+(?=\s|$)|\n\s*\n|\n(?=\s*[A-Z0-9*#/-])")
-NOT_WORDS = re.compile(r"[\W_]+")
+GAP = r"[\W_]++"
+# A sentence or line begins here. A line that goes on after "not" says the opposite.
+START = r"""[\n.!?;:](?:(?<=\n)(?<!not\n)|["')\]]{0,3}+\s)[\W_]{0,80}+"""
+# A list mark, or a subject such as "this program is".
+LEAD = rf"(?:[^\W_]{GAP}|(?:[^\W_]++{GAP}){{1,5}}?(?:is|are){GAP})??"
 
 
 class SentenceBook:
-    """Finds a sentence's identifier from its words; sentences known by their beginning are filed by their first words."""
+    """Finds the identifiers of the known sentences in a text, in its order."""
 
-    def __init__(self, sentences: dict[str, str], first: int = 3):
-        self.first = first
-        self.whole = {words: name for name, words in sentences.items() if not words.endswith(" ...")}
-        self.begun: dict[str, list[tuple[str, str]]] = {}
-        for name, words in sentences.items():
-            if words.endswith(" ..."):
-                self.begun.setdefault(" ".join(words.split()[:first]), []).append((words[:-4], name))
+    def __init__(self, sentences: dict[str, str]):
+        # Of sentences that begin alike, the longer one is tried first.
+        self.names = sorted(sentences, key=lambda name: -len(sentences[name]))
+        self.known = re.compile(f"{START}{LEAD}(?:{'|'.join(f'({self._pattern(sentences[name])})' for name in self.names)})(?![^\\W_])")
 
-    def __call__(self, sentence: str) -> str | None:
-        words = NOT_WORDS.sub(" ", sentence.lower()).strip()
-        found = self.whole.get(words)
-        if found:
-            return found
-        filed = self.begun.get(" ".join(words.split(" ", self.first)[:self.first]), ())
-        return next((name for start, name in filed if words == start or words.startswith(start + " ")), None)
+    @staticmethod
+    def _pattern(sentence: str) -> str:
+        first, *others = (f"(?:{word.removesuffix('?')})" + "?" * word.endswith("?") for word in sentence.replace("license", "licen[cs]e").split())
+        return first + "".join(f"(?:{GAP}{word[:-1]})?" if word.endswith("?") else GAP + word for word in others)
+
+    def __call__(self, text: str) -> list[str]:
+        return [self.names[match.lastindex - 1] for match in self.known.finditer("\n" + text.lower())]
+
+
+def without_copyright_lines(found: list[str]) -> list[str]:
+    """``found`` without "reserved" ahead of a licence's sentences, where it ends the copyright line of that licence."""
+    last = max((place for place, name in enumerate(found) if name != "reserved"), default=-1)
+    return [name for place, name in enumerate(found) if name != "reserved" or place > last]
 
 
 def match_rules(found: list[str], rules: tuple[tuple[str, tuple[str, ...]], ...]) -> list[str]:
@@ -114,9 +147,9 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identify = SentenceBook(sentences)
         for part in parts:
-            found = [[name for sentence in SENTENCE_END.split(text.as_py() or "") if sentence and (name := identify(sentence))] for text in part.column("text")]
+            found = [identify(text.as_py() or "") for text in part.column("text")]
             kind = pa.list_(pa.string())
-            yield pa.record_batch([part.column("doc_id"), pa.array(found, kind), pa.array([match_rules(names, rules) for names in found], kind)],
+            yield pa.record_batch([part.column("doc_id"), pa.array(found, kind), pa.array([match_rules(without_copyright_lines(names), rules) for names in found], kind)],
                                   ["doc_id", "sentences", "licences"])
 
     return docs.mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, sentences array<string>, licences array<string>")

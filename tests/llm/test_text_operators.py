@@ -203,6 +203,80 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert {row.doc_id: row.licences for row in licences.scan_licences(docs).collect()} == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: ["MIT"]}
 
 
+FREE = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+BSD = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = {
+    "GPL-2.0": FREE.format("program", ";", "", ";", "2"),
+    "GPL-3.0": FREE.format("program", ":", "", ",", "3"),
+    "LGPL-2.1": FREE.format("library", ";", "Lesser ", ";", "2.1"),
+    "AGPL-3.0": FREE.format("program", ":", "Affero ", ",", "3"),
+    "Apache-2.0": """Copyright 2020 The Authors. All Rights Reserved.
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.
+""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products.
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+}
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
+def test_published_licence_notices_are_known(spark, mark):
+    docs = spark.createDataFrame([(name, "".join(mark + line for line in notice.splitlines(True))) for name, notice in NOTICES.items()], "doc_id string, text string")
+    assert {row.doc_id: row.licences for row in licences.scan_licences(docs).collect()} == {name: [name] for name in NOTICES}
+
+
+def test_licence_sentences_go_on_but_are_not_denied():
+    known = licences.SentenceBook(licences.SENTENCES)
+    assert known("This project is licensed under the MIT License - see the file.") == ["mit-notice"]
+    assert known("This project is not licensed under the MIT License. It is not\nlicensed under CC BY 4.0.") == []
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.Example.NET/en/1?x#y", "https://example.net/de/1", "ftp://x.example.com/de/", "http://w.org/fr/2", "http://net?x", "no scheme", None, "://", "http://x.com/en/5", "http://x.com/en/5"]
     pages = spark.createDataFrame([(k, url, 1, "h") for k, url in enumerate(urls)], "page_id long, url string, n int, gram string")

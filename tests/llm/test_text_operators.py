@@ -194,6 +194,18 @@ def test_agreement_of_labelers_decides():
     assert belief[1, 1, 1] > 0.9 and belief[None, 1, 1] > 0.8 and belief[0, 0, 0] < 0.1
 
 
+def test_grouped_numbers_and_spelled_addresses_are_found(spark):
+    # personal data made up for the test
+    private = ["Call (555) 010-4477 today", "SSN: 123-45-6789", "tel. 030 1234567", "IBAN DE89 3704 0044 0532 0130 00, thanks", "write to jane.doe at example dot org now",
+               "mail: joe [at] example [dot] com"]
+    plain = ["On 2020-01-15 it rained", "from 1999-2004 on", "about 1 000 000 people", "look at the dot in the middle", "version 10.20.300.45"]
+    docs = spark.createDataFrame(list(enumerate(private + plain)), "doc_id long, text string")
+    found = {row.doc_id: [span.value for span in row.spans] for row in personal_data.find_personal_data(docs).collect()}
+    assert [found[k] for k in range(len(private))] == [["(555) 010-4477"], ["123-45-6789"], ["030 1234567"], ["DE89 3704 0044 0532 0130 00"],
+                                                       ["jane.doe at example dot org"], ["joe [at] example [dot] com"]]
+    assert [found[k] for k in range(len(private), len(docs.collect()))] == [[]] * len(plain)
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     docs = spark.createDataFrame([
         (1, "Intro text. Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0.\nMore."), (3, "The MIT building is old."),

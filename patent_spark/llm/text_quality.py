@@ -75,17 +75,19 @@ def _surface(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
     return len(text.translate(None, NOT_CHARACTERS)), len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def judge_quality(docs: DataFrame, vocabularies: str, group: str = "lang", width: float = 5, settled: int = 400, least: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, vocabularies: str, group: str = "lang", width: float = 3, settled: int = 400, least: int = 100) -> DataFrame:
     """Measure every text and decide whether to keep it.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``group`` column. A text fails
     the base rules with fewer than 50 words, or if over half of its words lie in
     repeated three-word windows. Of the others, each measure must lie within
     ``width`` quartile distances of its group's median. Texts under ``settled``
-    tokens vary more and get a band wider by the root of what they lack. Groups
-    with fewer than ``least`` such texts have no band. Returns one row per input
-    row: ``doc_id``, the counts, the measures, ``base_failed`` and ``kept``. A
-    null text has no words and fails. Null group values form one group.
+    tokens vary more and get a band wider by the root of what they lack; so do
+    groups with fewer than ``least`` such texts, whose quartiles are less certain.
+    In a group of up to four texts, none stands out. The default ``width`` is
+    chosen to lose less than one in a hundred clean texts. Returns one row per
+    input row: ``doc_id``, the counts, the measures, ``base_failed`` and ``kept``.
+    A null text has no words and fails. Null group values form one group.
     """
     docs = docs.select("doc_id", "text", F.col(group).cast("string").alias("grp"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
@@ -106,13 +108,13 @@ def judge_quality(docs: DataFrame, vocabularies: str, group: str = "lang", width
     found = checkpointed(docs.mapInArrow(measured, schema).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
     bands = found.filter("not base_failed").groupBy(F.col("grp").alias("band")).agg(
         F.count("*").alias("texts"), *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES])
-    slack = width * F.sqrt(F.greatest(F.lit(1.0), settled / F.greatest(F.lit(1), F.col("n_tokens"))))
+    slack = width * F.sqrt(F.greatest(F.lit(1.0), settled / F.greatest(F.lit(1), F.col("n_tokens")))) * F.sqrt(F.greatest(F.lit(1.0), least / F.col("texts")))
     least_spread = F.lit(0.01)  # where most texts measure the same, a small difference is still normal
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
         inside &= F.abs(F.col(m) - middle) <= slack * F.greatest(high - low, least_spread)
-    verdict = ~F.col("base_failed") & F.coalesce((F.col("texts") < least) | inside, F.lit(True))
+    verdict = ~F.col("base_failed") & F.coalesce(inside, F.lit(True))
     return (found.join(bands, F.col("grp").eqNullSafe(F.col("band")), "left")
             .select("doc_id", *counts, *MEASURES, "base_failed", verdict.alias("kept")))
 

@@ -330,6 +330,13 @@ def test_shouting_is_outside_the_band(spark):
     assert [rows[k].base_failed for k in (155, 156)] == [True, True]
 
 
+def test_small_groups_have_a_band_too(spark):
+    texts = [_prose(k, 120) for k in range(40)] + [_prose(k, 120).upper().replace(" ", "!! ") for k in range(2)]
+    docs = spark.createDataFrame([(k, text, "rare") for k, text in enumerate(texts)] + [(42, _prose(50, 120), "single")], "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in text_quality.judge_quality(docs, VOCABULARIES).collect() if row.kept}
+    assert kept == {*range(40), 42}
+
+
 def test_digest_of_kept_words(spark, small_dir):
     row = repeated_windows.passages_removed(spark, small_dir).filter("n_removed = 0").first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").filter(F.col("doc_id") == row.doc_id).first().text

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patent_spark.functions import columns as C
-from patent_spark.functions.text import first_followed_by, phrase_count, tokens
+from patent_spark.functions.text import tokens
 from patent_spark.operators import contrast
+from patent_spark.operators.text_index import texts_with_near, texts_with_phrase, texts_with_terms, write_index
 from patent_spark.sources import search_hits as H
+from patent_spark.sources.derived import derived_folder, source_version
 from patent_spark.sources.tables import read_table
 
 
@@ -253,40 +255,28 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.documents(_hits(spark, data_dir))
 
 
+def _text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the documents' abstracts and of the titles of all their copies."""
+    def write(folder: str) -> None:
+        docs = documents(spark, data_dir).select(F.col("guid_norm").alias("key"), F.lit("abstract").alias("field"), F.col("abstract_tagged").alias("text"))
+        titles = _hits(spark, data_dir).groupBy(C.normalize_guid("guid").alias("key")).agg(F.sort_array(F.collect_set("inventionTitle")).alias("t"))
+        titles = titles.join(docs, "key", "left_semi").select("key", F.posexplode("t").alias("k", "text"))
+        write_index(docs.unionByName(titles.select("key", F.concat(F.lit("title "), F.col("k").cast("string")).alias("field"), "text")), f"{folder}/index")
+
+    folder = derived_folder(spark, "text-index", source_version(spark, data_dir, ["search_hit"]), write)
+    return spark.read.parquet(f"{folder}/index")
+
+
 def term_search(spark: SparkSession, data_dir: str, any_of=("signal", "layer"),
                 variants=("signals", "layers"), none_of=("toza",)) -> DataFrame:
-    """Documents whose title or abstract holds any of the terms (or their variants) and none of the excluded.
-
-    Each text is tokenised once and reduced right away to the query terms
-    it holds; the rest of the test runs on those small arrays.
-    """
-    fold = dict(zip(variants, any_of))
-    query = list(dict.fromkeys([*any_of, *variants, *none_of]))
-
-    def held(text):
-        return F.array_distinct(F.filter(tokens(text), lambda t: t.isin(*query)))
-
-    docs = documents(spark, data_dir).select("guid_norm", held("abstract_tagged").alias("_a"))
-    titles = _hits(spark, data_dir).select(C.normalize_guid("guid").alias("guid_norm"),
-                                           F.explode(held("inventionTitle")).alias("_w"))
-    titles = titles.groupBy("guid_norm").agg(F.collect_set("_w").alias("_t"))
-    toks = F.array_union(F.col("_a"), F.coalesce(F.col("_t"), F.array().cast("array<string>")))
-    mapping = F.create_map(*[F.lit(x) for kv in fold.items() for x in kv])
-    wanted = F.array(*[F.lit(t) for t in [*any_of, *variants]])
-    folded = F.transform(F.array_intersect(toks, wanted), lambda t: F.coalesce(F.element_at(mapping, t), t))
-    rows = docs.join(titles, "guid_norm", "left").select(
-        "guid_norm", F.size(F.array_distinct(folded)).cast("int").alias("n_matched"),
-        F.arrays_overlap(toks, F.array(*[F.lit(t) for t in none_of])).alias("_excluded"))
-    return rows.filter((F.col("n_matched") > 0) & ~F.coalesce(F.col("_excluded"), F.lit(False))).select(
-        "guid_norm", "n_matched")
+    """Documents whose title or abstract holds any of the terms (or their variants) and none of the excluded."""
+    found = texts_with_terms(_text_index(spark, data_dir), any_of, variants=dict(zip(variants, any_of)), none_of=none_of)
+    return found.withColumnRenamed("key", "guid_norm")
 
 
 def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "plurality of") -> DataFrame:
     """Documents whose abstract holds the phrase as consecutive tokens, with the number of occurrences."""
-    words = phrase.lower().split()
-    docs = documents(spark, data_dir)
-    rows = docs.select("guid_norm", phrase_count(tokens("abstract_tagged"), words).cast("int").alias("n_occurrences"))
-    return rows.filter(F.col("n_occurrences") > 0)
+    return texts_with_phrase(_text_index(spark, data_dir), phrase, "abstract").withColumnRenamed("key", "guid_norm")
 
 
 PHRASE_SEARCH_SQL = r"""
@@ -309,11 +299,7 @@ FROM toks WHERE len(list_filter(range(1, len(t)), lambda i: t[i] = 'plurality' A
 
 def proximity_search(spark: SparkSession, data_dir: str, a: str = "signal", b: str = "layer", n: int = 4) -> DataFrame:
     """Documents where term ``a`` is followed by ``b`` within ``n`` tokens; the first such position of ``a``."""
-    docs = documents(spark, data_dir)
-    first = first_followed_by(tokens("abstract_tagged"), a.lower(), b.lower(), n)
-    return docs.select("guid_norm", first.cast("int").alias("first_position")).filter(
-        F.col("first_position").isNotNull())
-
+    return texts_with_near(_text_index(spark, data_dir), a, b, n, "abstract").withColumnRenamed("key", "guid_norm")
 
 
 PROXIMITY_SEARCH_SQL = r"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patent_spark.functions.columns import pad_fips, weighted_probability
+from patent_spark.operators.running import numbered
 
 
 def _cols(cols) -> list[str]:
@@ -242,36 +243,17 @@ def score_by_dictionary(df: DataFrame, key: Column, dictionary: DataFrame, dict_
     return out
 
 
-def distinct_partners(links: DataFrame, doc: str = "patent_id", member: str = "inventor_id",
-                      max_team: int = 1000) -> DataFrame:
+def distinct_partners(pairs: DataFrame, doc: str = "patent_id", member: str = "inventor_id") -> DataFrame:
     """``(member, n_partners)``: distinct other members sharing at least one document, exactly.
 
-    Member pairs are listed only within teams of at most ``max_team``
-    members. A member of larger teams counts the union of those teams,
-    computed once per distinct set of large teams, plus its small-team
-    partners outside that union (an anti-join). No pairs are listed inside
-    a large team, so a team holding a large share of all links costs work
-    linear in its size.
+    ``pairs`` holds distinct ``(doc, member)`` rows. Members are numbered in the order
+    of their first document, so a team's numbers lie close together. A team is then
+    a few bitmaps of 32,768 members each, and a member's partners are the union of the
+    bitmaps of its documents. No pairs of members are listed, whatever the size of a team.
     """
-    pairs_in = distinct_links(links, doc, member)
-    sizes = pairs_in.groupBy(doc).agg(F.count(F.lit(1)).alias("_size"))
-    sized = pairs_in.join(sizes, doc)
-    small = sized.filter(F.col("_size") <= max_team).select(doc, member)
-    big = sized.filter(F.col("_size") > max_team).select(doc, member)
-    mate = F.col("_j")
-    pairs = (small.join(small.select(doc, F.col(member).alias("_j")), doc)
-             .filter(F.col(member) != mate).select(member, mate).distinct())
-    sig = big.groupBy(member).agg(F.sort_array(F.collect_set(doc)).alias("_sig"))
-    union_size = (sig.select("_sig").distinct().select("_sig", F.explode("_sig").alias(doc))
-                  .join(big.select(doc, F.col(member).alias("_j")), doc)
-                  .select("_sig", "_j").distinct().groupBy("_sig").agg(F.count(F.lit(1)).alias("_u")))
-    in_union = (pairs.join(sig, member).select(member, mate, F.explode("_sig").alias(doc))
-                .join(big.select(doc, F.col(member).alias("_j")), [doc, "_j"], "left_semi")
-                .select(member, mate).distinct())
-    outside = (pairs.join(in_union, [member, "_j"], "left_anti").groupBy(member)
-               .agg(F.count(F.lit(1)).alias("_s")))
-    big_part = sig.join(union_size, "_sig").select(member, (F.col("_u") - 1).alias("_b"))
-    everyone = pairs_in.select(member).distinct()
-    return (everyone.join(big_part, member, "left").join(outside, member, "left")
-            .select(member, (F.coalesce(F.col("_b"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0)))
-                    .cast("bigint").alias("n_partners")))
+    first = pairs.groupBy(member).agg(F.min(doc).alias("_first"))
+    numbers = numbered(first, ["_first", member]).select(member, (F.col("idx") + 1).alias("idx"))
+    placed = pairs.join(numbers, member).select(doc, F.bitmap_bucket_number("idx").alias("_part"), F.bitmap_bit_position("idx").alias("_bit"))
+    teams = placed.groupBy(doc, "_part").agg(F.bitmap_construct_agg("_bit").alias("_team"))
+    partners = pairs.join(teams, doc).groupBy(member, "_part").agg(F.bitmap_count(F.bitmap_or_agg("_team")).alias("_n"))
+    return partners.groupBy(member).agg((F.sum("_n") - 1).alias("n_partners"))

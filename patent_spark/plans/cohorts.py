@@ -325,21 +325,15 @@ def _links_with_dates(spark, data_dir):
     return links.join(patents, "patent_id", "inner")
 
 
-def inventor_rollup(spark: SparkSession, data_dir: str, max_team: int = 1000) -> DataFrame:
-    """Per inventor: patents, distinct co-inventors, first and last grant date, distinct grant years.
-
-    Co-inventors are counted exactly by :func:`cohorts.distinct_partners`,
-    which lists pairs only inside teams of at most ``max_team`` inventors.
-    """
-    links = _links_with_dates(spark, data_dir)
+def inventor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inventor: patents, distinct co-inventors, first and last grant date, distinct grant years."""
+    links = checkpointed(_links_with_dates(spark, data_dir))
     base = links.groupBy("inventor_id").agg(
         F.count(F.lit(1)).alias("n_patents"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct(F.year("date")).alias("years_active"))
-    partners = cohorts.distinct_partners(links.select("patent_id", "inventor_id"), max_team=max_team)
-    out = base.join(partners, "inventor_id", "left").withColumn(
-        "n_partners", F.coalesce(F.col("n_partners"), F.lit(0)).cast("bigint"))
-    return out.select("inventor_id", "n_patents", "n_partners", "first_date", "last_date", "years_active")
+    partners = cohorts.distinct_partners(links.select("patent_id", "inventor_id"))
+    return base.join(partners, "inventor_id").select("inventor_id", "n_patents", "n_partners", "first_date", "last_date", "years_active")
 
 
 INVENTOR_ROLLUP_SQL = """

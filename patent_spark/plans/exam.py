@@ -315,12 +315,9 @@ GROUPED_EXPORT_SQL = ("SELECT guid, application_number, first_name, middle_name,
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, mean and maximum of examination timings and of grant dates (days since 1970)."""
     timing = build_timing_summary(spark, data_dir)
-    t = stats.summarize(timing, {"first_action_days": F.col("first_action_days"),
-                                 "mean_action_days": F.col("mean_action_days"),
-                                 "rounds": F.col("rounds")})
-    grants = read_table(spark, data_dir, "patent")
-    g = stats.summarize(grants, {"date": F.unix_date("date")})
-    return t.unionByName(g)
+    values = stats.measures_long(timing, {name: F.col(name) for name in ("first_action_days", "mean_action_days", "rounds")})
+    grants = stats.measures_long(read_table(spark, data_dir, "patent"), {"date": F.unix_date("date")})
+    return stats.summarize(values.unionByName(grants))
 
 
 NUMERIC_SUMMARY_SQL = APPLICATION_TIMING_SUMMARY_SQL.replace("SELECT c.application_number,", ", ts AS (SELECT c.application_number,", 1) + """)

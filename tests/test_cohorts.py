@@ -46,15 +46,16 @@ def test_cumulative_profile_runs_to_k(spark, small_dir):
 
 def test_distinct_partners_exact_with_large_teams(spark, mid_dir):
     from patent_spark.operators.cohorts import distinct_partners
-    links = spark.read.parquet(f"{mid_dir}/patent_inventor.parquet").select("patent_id", "inventor_id")
-    rows = links.distinct().collect()
+    links = spark.read.parquet(f"{mid_dir}/patent_inventor.parquet").select("patent_id", "inventor_id").distinct()
+    # A made-up team whose members need more than one bitmap.
+    team = spark.range(40_000).select(F.lit("large").alias("patent_id"), F.concat(F.lit("i"), "id").alias("inventor_id"))
+    links = links.union(team).union(links.limit(1).select(F.lit("large"), "inventor_id"))
+    rows = links.collect()
     teams = {}
     for r in rows:
         teams.setdefault(r.patent_id, set()).add(r.inventor_id)
-    want = {}
+    docs = {}
     for r in rows:
-        want.setdefault(r.inventor_id, set()).update(teams[r.patent_id] - {r.inventor_id})
-    want = {k: len(v) for k, v in want.items()}
-    for limit in (2, 3, 1000):  # small limits send most teams down the large-team path
-        got = {r.inventor_id: r.n_partners for r in distinct_partners(links, max_team=limit).collect()}
-        assert got == want, limit
+        docs.setdefault(r.inventor_id, []).append(r.patent_id)
+    want = {k: len(teams[held[0]].union(*(teams[doc] for doc in held[1:]))) - 1 if len(held) > 1 else len(teams[held[0]]) - 1 for k, held in docs.items()}
+    assert {r.inventor_id: r.n_partners for r in distinct_partners(links).collect()} == want

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patent_spark.sources import bulk
 from patent_spark.sources.tables import new_output_dir, read_table
@@ -53,3 +57,33 @@ SELECT column_name, position, n_distinct, distance,
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts and null flags of every column of the CPC assignment table."""
     return bulk.approx_profile(read_table(spark, data_dir, "cpc_current"))
+
+
+def load_release(spark: SparkSession, folder: str, schemas: dict[str, T.StructType | str], output: str | None = None) -> dict[str, DataFrame]:
+    """Load ``<folder>/<table>.tsv`` of every declared table into datasets under ``output`` and open them."""
+    output = output or new_output_dir(spark, "release")
+    return {name: bulk.read_bulk_table(spark, f"{folder}/{name}.tsv", schema, f"{output}/{name}") for name, schema in schemas.items()}
+
+
+def release_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """What a loaded release holds: one row per table with rows, null values, texts over several lines, repeated rows and broken links.
+
+    ``n_unlinked`` counts rows whose ``patent_id`` is no ``id`` of the table ``patent``;
+    it is null for tables without that column. Equal rows are counted together first, so each table is shuffled once.
+    """
+    known = tables["patent"].select(F.col("id").alias("_id")).distinct()
+    reports = []
+    for name, df in tables.items():
+        texts = [field.name for field in df.schema if field.dataType == T.StringType()]
+        nulls = sum((F.col(c).isNull().cast("int") for c in df.columns), F.lit(0))
+        multiline = F.coalesce(F.greatest(F.lit(False), *(F.col(c).rlike(r"[\n\r]") for c in texts)), F.lit(False))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        unlinked = F.lit(None)
+        if "patent_id" in df.columns:
+            rows = rows.join(known, F.col("patent_id") == F.col("_id"), "left")
+            unlinked = F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_n"))), F.lit(0))
+        count = lambda x: F.coalesce(F.sum(x * F.col("_n")), F.lit(0)).cast("bigint")
+        reports.append(rows.agg(count(F.lit(1)).alias("n_rows"), count(nulls).alias("n_nulls"), count(multiline.cast("int")).alias("n_multiline"),
+                                F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n_repeated"), unlinked.cast("bigint").alias("n_unlinked"))
+                       .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)

@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patent_spark.sources.quoted import read_quoted_records
+from patent_spark.sources.tables import new_output_dir
 
-def read_bulk_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                    backslash_escapes: bool = False, **options) -> DataFrame:
-    """Read a tab-separated bulk dump with a header line.
 
-    ``schema`` should be given (every id is text); quoted fields may span
-    lines. With ``backslash_escapes`` a backslash escapes quotes inside
-    fields, as in some of the published dumps.
+def read_bulk_table(spark: SparkSession, path: str, schema: T.StructType | str, output: str | None = None,
+                    backslash_escapes: bool = False) -> DataFrame:
+    """Load tab-separated files with a header line into a dataset at ``output`` and open it.
+
+    ``schema`` declares all columns in the order of the files (every id is text).
+    Fields may be quoted, and quoted fields may hold tabs, line breaks and doubled
+    quotes; with ``backslash_escapes`` a backslash escapes quotes instead, as in some of the
+    published dumps. An empty field is NULL, an empty quoted one the empty text, and white space
+    is kept. One file is read by as many tasks as its size asks for. Without ``output`` a
+    new folder in the session's shared folder is used.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("multiLine", True).option("quote", '"')
-    reader = reader.option("escape", "\\" if backslash_escapes else '"')
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    records, lines = read_quoted_records(spark, path, backslash_escapes)
+    options = {"sep": "\t", "quote": '"', "escape": "\\" if backslash_escapes else '"', "multiLine": "true", "mode": "FAILFAST",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1",
+               # What the parser calls an unquoted empty field; no text consists of this character, so empty texts stay apart.
+               "nullValue": "\x00", "emptyValue": ""}
+    kind = schema if isinstance(schema, str) else ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    output = output or new_output_dir(spark, "bulk-table")
+    records.select(F.from_csv("text", F.lit(kind), options).alias("r")).select("r.*").write.parquet(output)
+    lines.unpersist()
+    return spark.read.parquet(output)
 
 
 def prefix_key(column: str, length: int = 2) -> Column:

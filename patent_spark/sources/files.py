@@ -1,8 +1,8 @@
 """Landed files: examination bundles, office actions, documents, saved results, and exports.
 
-Each reader returns a DataFrame with a declared schema. Whole-file
-readers (bundles, compressed documents) read one file per row, so a file
-is one task; Spark splits the work across files.
+Each reader returns a DataFrame with a declared schema. Bundles and
+compressed documents cannot be split, so each file is one task; Spark splits
+the work across files.
 """
 
 from __future__ import annotations
@@ -14,34 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patent_spark.sources.bundles import JsonArraySource
 from patent_spark.sources.office_actions import ingest_actions
 
-# Closing text appended to a bundle cut off after its last complete record.
-BUNDLE_REPAIR = "]}"
-
 
 def read_exam_records(spark: SparkSession, path: str, record_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """``(records, rejects)`` from bundle files holding ``{"PatentData": [...]}`` or a bare array.
 
-    A file that does not parse is tried again with ``]}`` appended (a bundle
-    cut off after a complete record); files that still do not parse go to
-    ``rejects`` with their path. Records carry ``source_file`` (the file
+    Records are read one by one, so a bundle may be of any size, and a bundle that was cut
+    off gives its whole records. Files that are no bundle or end within a record are
+    listed in ``rejects`` with the ``problem``, to be fetched again. Records carry ``source_file`` (the file
     name) and ``retrieved_at`` (the file's modification time).
     """
-    wrapped = T.StructType([T.StructField("PatentData", T.ArrayType(record_schema))])
-    bare = T.ArrayType(record_schema)
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("retrieved_at"), F.col("value"))
-    text = F.trim(F.col("value"))
-    as_bundle = F.from_json(text, wrapped)["PatentData"]
-    repaired = F.from_json(F.concat(text, F.lit(BUNDLE_REPAIR)), wrapped)["PatentData"]
-    as_array = F.from_json(text, bare)
-    parsed = raw.select("path", "source_file", "retrieved_at",
-                        F.when(text.startswith("["), as_array).otherwise(F.coalesce(as_bundle, repaired)).alias("_r"))
-    rejects = parsed.filter(F.col("_r").isNull()).select("path", "source_file")
-    records = parsed.filter(F.col("_r").isNotNull()).select("source_file", "retrieved_at", F.explode("_r").alias("_x"))
-    return records.select("_x.*", "source_file", "retrieved_at"), rejects
+    spark.dataSource.register(JsonArraySource)
+    rows = spark.read.format("json_array").option("key", "PatentData").load(path)
+    records = rows.filter(F.col("record").isNotNull()).select(F.from_json("record", record_schema).alias("_x"), "source_file", "retrieved_at")
+    return records.select("_x.*", "source_file", "retrieved_at"), rows.filter(F.col("problem").isNotNull()).select("path", "source_file", "problem")
 
 
 def read_office_actions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,11 +1,13 @@
+import io
 import json
 import lzma
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from patent_spark.sources import files
+from patent_spark.sources import bundles, files
 
 
 def _records(spark, data_dir, n):
@@ -32,6 +34,44 @@ def test_bundles_with_truncated_file_and_rejects(spark, small_dir):
     assert records.filter(F.col("patentCaseMetadata").isNull()).count() == 0
 
 
+def test_a_bundle_cut_off_within_a_record_keeps_the_others(spark, small_dir, tmp_path):
+    schema, recs = _records(spark, small_dir, 5)
+    whole = json.dumps({"count": 5, "PatentData": recs})
+    (tmp_path / "bundle.json").write_text(whole[:-50])
+    records, rejects = files.read_exam_records(spark, str(tmp_path / "bundle.json"), schema)
+    assert records.select("patentCaseMetadata").collect() == spark.createDataFrame(recs[:4], schema).select("patentCaseMetadata").collect()
+    assert [(r.source_file, r.problem) for r in rejects.collect()] == [("bundle.json", "the file ends within a record")]
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 1 << 20])
+def test_array_records_in_pieces_of_any_size(monkeypatch, chunk):
+    monkeypatch.setattr(bundles, "CHUNK", chunk)
+    elements = ['{"a": "]},{ \\" é"}', "12345", '[1, {"b": []}]', '"x"', "{}"]
+    for text in ("[" + ", ".join(elements) + "]", '\n {"n": 1, "rows" : [ ' + " ,\n".join(elements) + "]}", "[" + ",".join(elements)):
+        assert list(bundles.array_records(io.StringIO(text), "rows")) == elements
+    assert list(bundles.array_records(io.StringIO("[]"), "rows")) == []
+    for text in ("", "{}", '{"rows": 5}', "not JSON"):
+        with pytest.raises(ValueError, match="no array"):
+            list(bundles.array_records(io.StringIO(text), "rows"))
+
+
+def test_memory_stays_bounded_by_the_record(monkeypatch):
+    class Endless(io.TextIOBase):
+        """A made-up file of two million records, never held as a whole."""
+        def __init__(self):
+            self.left, self.most = 2_000_000, 0
+
+        def read(self, size):
+            self.most = max(self.most, size)
+            n = min(self.left, max(1, size // 10))
+            self.left -= n
+            return "[" * (self.left == 2_000_000 - n) + '{"a": 12},' * n
+
+    source = Endless()
+    assert sum(1 for _ in bundles.array_records(source, "")) == 2_000_000
+    assert source.most <= 2 * bundles.CHUNK
+
+
 def test_documents_plain_and_xz(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # made-up documents

@@ -18,20 +18,29 @@ def _pct(n: Column, total: Column) -> Column:
     return F.try_divide(100.0 * n, total.cast("double"))
 
 
+def with_percents(counts: DataFrame, percents: dict[str, str]) -> DataFrame:
+    """Add each column named in ``percents`` as the percentage of its count column's total, 0 if that total is 0.
+
+    The totals are scalar subqueries over the counts, so the rows stay where they are.
+    """
+    return counts.withColumns({name: F.coalesce(_pct(F.col(n), counts.agg(F.sum(n)).scalar()), F.lit(0.0)) for name, n in percents.items()})
+
+
 def share_contrast(df: DataFrame, category: str, group: str, a: str, b: str,
                    distinct: str | None = None) -> DataFrame:
     """Each category's count and share within groups ``a`` and ``b``, and the difference.
 
     ``n_a`` counts rows (or distinct ``distinct`` values) of group ``a`` in the
     category; ``pct_a = 100 * n_a / total_a`` where ``total_a`` is the sum of
-    ``n_a`` over all categories. ``difference = pct_b - pct_a``.
+    ``n_a`` over all categories. ``difference = pct_b - pct_a``. Categories
+    that neither group has are kept with zeros.
     """
     if distinct:
         df = df.select(category, group, distinct).dropDuplicates([category, group, distinct])
     counts = df.groupBy(category).agg(
         F.count_if(F.col(group) == a).alias("n_a"),
         F.count_if(F.col(group) == b).alias("n_b"),
-    ).filter((F.col("n_a") > 0) | (F.col("n_b") > 0))
+    )
     everything = Window.partitionBy()
     return (
         counts.withColumn("pct_a", _pct(F.col("n_a"), F.sum("n_a").over(everything)))

@@ -32,7 +32,7 @@ def flagged_team_class_contrast(spark: SparkSession, data_dir: str) -> DataFrame
     Each patent counts once per distinct field; shares divide by the group's
     total over all fields.
     """
-    rows = _fields(spark, data_dir).join(_groups(spark, data_dir), "patent_id", "inner")
+    rows = _fields(spark, data_dir).join(_groups(spark, data_dir), "patent_id", "left")
     out = contrast.share_contrast(rows, "class_id", "grp", "a", "b", distinct="patent_id")
     return out.select("class_id", "n_a", "n_b", "pct_a", "pct_b", "difference")
 
@@ -47,7 +47,7 @@ cells AS (
   SELECT w.field_id AS class_id,
          count(DISTINCT CASE WHEN g.grp = 'a' THEN w.patent_id END) AS n_a,
          count(DISTINCT CASE WHEN g.grp = 'b' THEN w.patent_id END) AS n_b
-  FROM wipo w JOIN grp g ON g.patent_id = w.patent_id GROUP BY w.field_id)
+  FROM wipo w LEFT JOIN grp g ON g.patent_id = w.patent_id GROUP BY w.field_id)
 SELECT class_id, n_a, n_b,
        100.0 * n_a / sum(n_a) OVER () AS pct_a,
        100.0 * n_b / sum(n_b) OVER () AS pct_b,

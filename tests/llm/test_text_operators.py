@@ -130,6 +130,32 @@ def test_chunks_join_to_the_text_and_repeats_go(spark):
     assert "new start" in kept[2] and "new end" in kept[2] and len(kept[2]) < 0.5 * len(passage)
 
 
+@pytest.mark.parametrize("compared", [2, 10_000])
+def test_removed_chunks_match_a_scan_in_order(spark, monkeypatch, compared):
+    monkeypatch.setattr(line_chunks, "COMPARED", compared)
+    chosen = random.Random(8)
+    passages = ["\n".join(_prose(100 * k + j, 4) for j in range(chosen.randint(1, 9))) for k in range(12)]
+    texts = ["\n".join(chosen.choice([*passages, _prose(5000 + 10 * k + j, 5), ""]) for j in range(chosen.randint(1, 7))) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = [row.chunks for row in docs.orderBy("doc_id").select(line_chunks._chunks(F.col("text"), 4).alias("chunks")).collect()]
+    is_line = lambda chunk: "\n" not in chunk.strip(" \t\n\r\v\f")
+    first, gone = {}, set()
+    for k, chunks in enumerate(cut):
+        for place, chunk in enumerate(chunks):
+            if is_line(chunk):
+                continue
+            doc, at = first.setdefault(chunk.rstrip("\n"), (k, place))
+            if (doc, at) != (k, place):
+                gone.add((k, place))
+                for step in (-1, 1):
+                    if 0 <= place + step < len(chunks) and 0 <= at + step < len(cut[doc]):
+                        one, other = chunks[place + step], cut[doc][at + step]
+                        if is_line(one) and is_line(other) and one.rstrip("\n") == other.rstrip("\n"):
+                            gone.add((k, place + step))
+    want = {k: "".join(chunk for place, chunk in enumerate(chunks) if (k, place) not in gone) for k, chunks in enumerate(cut)}
+    assert gone and {row.doc_id: row.text for row in line_chunks.remove_repeated_chunks(docs).collect()} == want
+
+
 def test_packing_is_a_round_trip_without_gaps(spark, odd_docs):
     from tokenizers import Tokenizer
 

@@ -121,12 +121,15 @@ FROM links l JOIN cohort c ON c.inventor_id = l.inventor_id JOIN patent p ON p.i
 """
 
 
+# Count and probability columns of the name dictionary's sources.
+DICTIONARY_SOURCES = (("count_registry", "prob_fem_registry"), ("count_social", "prob_fem_social"))
+
+
 def name_dictionary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Given-name key, dictionary probability, office-flag probability and combined label per inventor."""
     inv = _t(spark, data_dir, "inventor").select(F.col("id").alias("inventor_id"),
                                                  C.name_key("name_first").alias("given"), "male_flag")
-    sources = [("count_registry", "prob_fem_registry"), ("count_social", "prob_fem_social")]
-    scored = cohorts.score_by_dictionary(inv, F.col("given"), _t(spark, data_dir, "name_score"), "id", sources)
+    scored = cohorts.score_by_dictionary(inv, F.col("given"), _t(spark, data_dir, "name_score"), "id", DICTIONARY_SOURCES)
     out = scored.withColumnRenamed("prob", "prob_fem").withColumn("pred_office", C.flag_probability("male_flag"))
     return out.select("inventor_id", "given", "prob_fem", "pred_office",
                       C.label_with_fallback("pred_office", "prob_fem").alias("label"))

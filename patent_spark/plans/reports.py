@@ -222,6 +222,12 @@ def outcome_metrics() -> dict[str, Column]:
     }
 
 
+def metric_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per measure of each row: ``metric`` and its value ``v``, beside the columns to ``keep``."""
+    metrics = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("v")) for name, value in outcome_metrics().items()])
+    return rows.select(*keep, F.explode(metrics).alias("_m")).select(*keep, "_m.*")
+
+
 def _first_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per application: its first inventor's, with the number of inventor rows as ``team_size``."""
     rows = exam.build_application_inventors(spark, data_dir)
@@ -235,25 +241,26 @@ def search_set_profile(spark: SparkSession, data_dir: str, a: str = "inventor-a"
     sets = read_table(spark, data_dir, "search_hit").groupBy(application_digits("applicationNumber").alias("application_number")).agg(
         F.max(F.col("search_label") == a).alias("in_a"), F.max(F.col("search_label") == b).alias("in_b"))
     rows = _first_inventors(spark, data_dir).join(sets, "application_number")
-    metrics = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("v")) for name, value in outcome_metrics().items()])
-    long = rows.select("in_a", "in_b", F.explode(metrics).alias("_m")).select("in_a", "in_b", "_m.*")
-    return long.groupBy("metric").agg(F.avg(F.when(F.col("in_a"), F.col("v"))).alias("value_a"), F.avg(F.when(F.col("in_b"), F.col("v"))).alias("value_b")).withColumn(
+    return metric_rows(rows, "in_a", "in_b").groupBy("metric").agg(F.avg(F.when(F.col("in_a"), F.col("v"))).alias("value_a"), F.avg(F.when(F.col("in_b"), F.col("v"))).alias("value_b")).withColumn(
         "difference", F.col("value_a") - F.col("value_b"))
 
 
+# The same measures for a row with the team size in "team".
+METRICS_SQL = """
+  {'metric': 'us', 'v': (country = 'US')::INT::DOUBLE}, {'metric': 'california', 'v': CASE WHEN country = 'US' THEN (state = 'CA')::INT END},
+  {'metric': 'utility', 'v': (app_type = 'Utility')::INT}, {'metric': 'small_business', 'v': (entity_size <> 'UNDISCOUNTED')::INT},
+  {'metric': 'first_inventor', 'v': (first_to_file = 'true')::INT}, {'metric': 'accepted', 'v': any_accepts::INT},
+  {'metric': 'patented', 'v': (status = 'Patented Case')::INT}, {'metric': 'year', 'v': year(publication_date)},
+  {'metric': 'team_size', 'v': nullif(team, 0)}, {'metric': 'classification_days', 'v': initial_classification_days},
+  {'metric': 'first_action_days', 'v': first_action_days}, {'metric': 'rounds', 'v': nullif(rounds, 0)}"""
+
 SEARCH_SET_PROFILE_SQL = f"""
 WITH ai AS ({exam.APPLICATION_INVENTORS_SQL}),
 one AS (SELECT *, count(*) FILTER (WHERE position > 0) OVER (PARTITION BY application_number) AS team,
                row_number() OVER (PARTITION BY application_number ORDER BY position) AS k FROM ai),
 hits AS (SELECT DISTINCT replace(replace(applicationNumber, '/', ''), ',', '') AS application_number, search_label AS s FROM search_hit WHERE search_label IN ('inventor-a', 'inventor-b')),
 r AS (SELECT * FROM one JOIN hits USING (application_number) WHERE k = 1),
-m AS (SELECT s, unnest([
-  {{'metric': 'us', 'v': (country = 'US')::INT::DOUBLE}}, {{'metric': 'california', 'v': CASE WHEN country = 'US' THEN (state = 'CA')::INT END}},
-  {{'metric': 'utility', 'v': (app_type = 'Utility')::INT}}, {{'metric': 'small_business', 'v': (entity_size <> 'UNDISCOUNTED')::INT}},
-  {{'metric': 'first_inventor', 'v': (first_to_file = 'true')::INT}}, {{'metric': 'accepted', 'v': any_accepts::INT}},
-  {{'metric': 'patented', 'v': (status = 'Patented Case')::INT}}, {{'metric': 'year', 'v': year(publication_date)}},
-  {{'metric': 'team_size', 'v': nullif(team, 0)}}, {{'metric': 'classification_days', 'v': initial_classification_days}},
-  {{'metric': 'first_action_days', 'v': first_action_days}}, {{'metric': 'rounds', 'v': nullif(rounds, 0)}}]) AS x FROM r)
+m AS (SELECT s, unnest([{METRICS_SQL}]) AS x FROM r)
 SELECT x.metric AS metric, avg(x.v) FILTER (WHERE s = 'inventor-a') AS value_a, avg(x.v) FILTER (WHERE s = 'inventor-b') AS value_b,
        avg(x.v) FILTER (WHERE s = 'inventor-a') - avg(x.v) FILTER (WHERE s = 'inventor-b') AS difference
 FROM m GROUP BY 1

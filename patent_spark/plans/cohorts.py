@@ -374,6 +374,11 @@ FROM h LEFT JOIN i USING (assignee_id) GROUP BY h.assignee_id
 """
 
 
+def main_classes(classes: DataFrame) -> DataFrame:
+    """``(patent_id, main_class)``: the group listed first, the one with the smallest ``uuid`` if several are."""
+    return classes.filter(F.col("sequence") == 0).groupBy("patent_id").agg(F.min_by("group_id", "uuid").alias("main_class"))
+
+
 def patent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patent: citations made and received, processing days, and the mean for its main CPC group."""
     patents = _t(spark, data_dir, "patent").select(
@@ -381,9 +386,7 @@ def patent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     cites = _t(spark, data_dir, "patent_citation").select("patent_id", "citation_id").distinct()
     made = cites.groupBy("patent_id").agg(F.count(F.lit(1)).alias("cites_made"))
     received = cites.groupBy(F.col("citation_id").alias("patent_id")).agg(F.count(F.lit(1)).alias("cites_received"))
-    main = (_t(spark, data_dir, "cpc_current").filter(F.col("sequence") == 0)
-            .groupBy("patent_id").agg(F.min_by("group_id", "uuid").alias("main_class")))
-    base = patents.join(main, "patent_id", "left")
+    base = patents.join(main_classes(_t(spark, data_dir, "cpc_current")), "patent_id", "left")
     means = base.filter(F.col("main_class").isNotNull()).groupBy("main_class").agg(
         F.avg("processing_days").alias("class_mean_days"))
     out = (base.join(means, "main_class", "left").join(made, "patent_id", "left")

@@ -11,7 +11,8 @@ from patent_spark.operators import contrast
 from patent_spark.operators.text_index import texts_with_near, texts_with_phrase, texts_with_terms, write_index
 from patent_spark.sources import search_hits as H
 from patent_spark.sources.derived import derived_folder, source_version
-from patent_spark.sources.tables import read_table
+from patent_spark.sources.files import read_documents, read_results
+from patent_spark.sources.tables import new_output_dir, read_table
 
 
 def _hits(spark, data_dir):
@@ -317,4 +318,34 @@ toks AS (SELECT guid_norm, regexp_extract_all(lower(
 , p AS (SELECT guid_norm, list_min(list_filter(range(1, len(t) + 1),
                  lambda i: t[i] = 'signal' AND list_contains(t[i + 1:i + 4], 'layer'))) AS first_position FROM toks)
 SELECT guid_norm, first_position::INTEGER AS first_position FROM p WHERE first_position IS NOT NULL
-"""
\ No newline at end of file
+"""
+
+
+# Columns of a saved search, as search_hit_ingest gives them, and of the documents fetched for it.
+SAVED_HIT = ("guid string, guid_norm string, guid_valid boolean, type string, application_digits string, published date, filed date, family_id string, "
+             "familyCount int, collapsed boolean, lastChild boolean, score double, search_label string")
+SAVED_DOCUMENT = "guid_norm string, abstractHtml string, inventorsName array<string>, inventorCountry array<string>, inventorState array<string>, inventorCity array<string>"
+
+
+def reload_searches(spark: SparkSession, results: str, documents: str, output: str | None = None) -> DataFrame:
+    """Saved searches and their fetched documents, read back from the files of earlier runs.
+
+    ``results`` holds a folder ``search_label=<name>`` of CSV files for each search,
+    ``documents`` JSON files with one document per line, shared by all searches. Writes
+    two tables under ``output`` (a new folder by default): ``hits``, one row per search and
+    publication, which is returned, and ``to_fetch``, the publications each search still lacks,
+    in a folder per search. Missing lists of inventors and places become the text "N/A".
+    """
+    base = output or new_output_dir(spark, "saved_searches")
+    hits = read_results(spark, results, SAVED_HIT).groupBy("search_label", "guid_norm").agg(F.max("score").alias("score"))
+    hits = hits.withColumn("n_searches", F.count("search_label").over(Window.partitionBy("guid_norm")))
+    found = read_documents(spark, documents, SAVED_DOCUMENT, lines=True)
+    lists = {"inventors": "inventorsName", "countries": "inventorCountry", "states": "inventorState", "cities": "inventorCity"}
+    found = found.groupBy("guid_norm").agg(H.most_complete(["abstractHtml", *lists.values()]).alias("_d")).select(
+        "guid_norm", F.lit(True).alias("has_document"), C.tag_markup(F.col("_d.abstractHtml")).alias("abstract_tagged"),
+        *[F.when(F.size(f"_d.{field}") > 0, F.array_join(f"_d.{field}", "; ")).otherwise("N/A").alias(name) for name, field in lists.items()])
+    rows = hits.join(found, "guid_norm", "left").withColumn("has_document", F.coalesce("has_document", F.lit(False)))
+    rows.select("search_label", "guid_norm", "score", "n_searches", "has_document", "abstract_tagged", *lists).write.parquet(f"{base}/hits")
+    saved = spark.read.parquet(f"{base}/hits")
+    saved.filter("NOT has_document").select("search_label", "guid_norm").write.partitionBy("search_label").parquet(f"{base}/to_fetch")
+    return saved

@@ -44,8 +44,8 @@ def _decompress(batches):
         yield pd.DataFrame({"path": pdf["path"], "text": texts})
 
 
-def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Fetched documents, one JSON object per file, plain or xz-compressed, with a numeric ``score``.
+def read_documents(spark: SparkSession, path: str, schema: T.StructType | str, lines: bool = False) -> DataFrame:
+    """Fetched documents, one JSON object per file (with ``lines``, one per line), plain or xz-compressed, with a numeric ``score``.
 
     Spark reads neither xz nor single-object files natively in one pass, so
     file bytes are read with the ``binaryFile`` source and decompressed per
@@ -53,6 +53,8 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     texts = files.mapInPandas(_decompress, "path string, text string")
+    if lines:
+        texts = texts.select("path", F.explode(F.split("text", "\n")).alias("text")).filter(F.trim("text") != "")
     docs = texts.select(F.from_json("text", schema).alias("_d"), "path").select("_d.*", "path")
     if "score" in docs.columns:
         docs = docs.withColumn("score", F.col("score").cast("double"))

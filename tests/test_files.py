@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from patent_spark.plans.search import reload_searches
 from patent_spark.sources import bundles, files
 
 
@@ -96,3 +97,20 @@ def test_results_csv_and_export_round_trip(spark):
     files.export(df.withColumn("grp", F.lit("x")), out, by="grp")
     back = files.read_results(spark, out, "guid string, inventionTitle string, familyCount int, grp string")
     assert sorted(tuple(r) for r in back.drop("grp").collect()) == rows
+
+
+def test_saved_searches_show_what_is_still_to_fetch(spark, tmp_path):
+    # made-up hits and documents
+    header = "guid,guid_norm,guid_valid,type,application_digits,published,filed,family_id,familyCount,collapsed,lastChild,score\n"
+    hit = lambda guid, score: f"{guid},{guid},true,USPAT,16000001,2020-01-07,NA,NA,1,true,true,{score}\n"
+    for label, hits in {"first": hit("US-1-A1", 2) + hit("US-1-A1", 3) + hit("US-2-A1", 1), "second": hit("US-1-A1", 5)}.items():
+        folder = tmp_path / "results" / f"search_label={label}"
+        folder.mkdir(parents=True)
+        (folder / "hits.csv").write_text(header + hits)
+    (tmp_path / "documents").mkdir()
+    docs = [{"guid_norm": "US-1-A1", "abstractHtml": "[0001] A\nlamp", "inventorsName": ["Doe, Ann", "Roe, Bo"], "inventorCity": []}, {"guid_norm": "US-9-A1", "abstractHtml": "unused"}]
+    (tmp_path / "documents" / "a.json").write_text("\n".join(map(json.dumps, docs)) + "\n")
+    rows = reload_searches(spark, str(tmp_path / "results"), str(tmp_path / "documents"), str(tmp_path / "out")).collect()
+    text = ("SECID SEC0001 A\nlamp", "Doe, Ann; Roe, Bo", "N/A", "N/A", "N/A")
+    assert sorted(map(tuple, rows)) == [("first", "US-1-A1", 3.0, 2, True, *text), ("first", "US-2-A1", 1.0, 1, False, *[None] * 5), ("second", "US-1-A1", 5.0, 2, True, *text)]
+    assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "out" / "to_fetch")).collect()] == [("US-2-A1", "first")]

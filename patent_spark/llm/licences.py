@@ -20,12 +20,15 @@ from patent_spark.sources.tables import read_table
 FREE = "free software you can redistribute it and or? modify it under the terms of the gnu"
 BY_FSF = "as? published by the free software foundation either? version"
 GIVEN = "released|licensed|distributed|available under"
+UNDER = f"{GIVEN} a|the? terms? of? the?"
+CC = f"{UNDER} creative commons attribution"
 # Identifier: the sentence's first words. Words ending in "?" may be missing; "|" parts words that may stand for one another.
 SENTENCES = {
-    "apache-notice": f"{GIVEN} the apache license version? v?2 0",
+    "apache-notice": f"{UNDER} apache license? version|v? v?2",
+    "apache-title": "apache license version 2 0 january 2004",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
-    "mit-notice": f"{GIVEN} the mit license",
+    "mit-notice": f"{UNDER} mit|expat license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": "the above copyright notice and this permission notice shall be included in all copies",
     "as-is": "the software is provided as is without warranty of any kind",
@@ -35,7 +38,19 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": "neither the name of",
-    "gpl3-notice": f"{GIVEN} the gnu general public license version 3",
+    "bsd3-notice": f"{UNDER} bsd 3 clause",
+    "bsd3-named": f"{UNDER} 3|three|new|modified|revised clause? bsd",
+    "bsd2-notice": f"{UNDER} bsd 2 clause",
+    "bsd2-named": f"{UNDER} 2|two|simplified clause? bsd",
+    "gpl3-notice": f"{UNDER} gnu general public license version|v? v?3",
+    "gpl3-short": rf"{UNDER} gnu? gpl[\W_]*v?3",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-notice": f"{UNDER} gnu general public license version|v? v?2",
+    "gpl2-short": rf"{UNDER} gnu? gpl[\W_]*v?2",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl3-notice": f"{UNDER} gnu lesser general public license version|v? v?3",
+    "lgpl21-notice": f"{UNDER} gnu lesser general public license version|v? v?2 1",
+    "agpl3-notice": f"{UNDER} gnu affero general public license version|v? v?3",
     "gpl3-free": f"{FREE} general public license {BY_FSF} 3",
     "gpl2-free": f"{FREE} general public license {BY_FSF} 2",
     "gpl-free": f"{FREE} general public license",
@@ -46,6 +61,15 @@ SENTENCES = {
     "agpl3-free": f"{FREE} affero general public license {BY_FSF} 3",
     "agpl-free": f"{FREE} affero general public license",
     "gpl-warranty": "distributed in the hope that it will be useful but without any warranty",
+    "mpl2-named": f"{UNDER} mozilla public license version|v? v?2",
+    "mpl2-title": "mozilla public license version 2 0",
+    "epl2-notice": f"{UNDER} eclipse public license version|v? v?2",
+    "epl2-made": "this program and the accompanying materials are made available under the terms of the eclipse public license version|v? v?2",
+    "epl1-notice": f"{UNDER} eclipse public license version|v? v?1",
+    "epl1-made": "this program and the accompanying materials are made available under the terms of the eclipse public license version|v? v?1",
+    "boost-notice": f"{UNDER} boost software license",
+    "boost-title": "boost software license version 1 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "mpl2-notice": "subject to the terms of the mozilla public license version|v 2 0",
     "mpl11-notice": "subject to the mozilla public license version 1 1",
     "cc-by": f"{GIVEN} cc by 4 0",
@@ -53,8 +77,20 @@ SENTENCES = {
     "cc-by-nc": f"{GIVEN} cc by nc 4 0",
     "cc-by-nd": f"{GIVEN} cc by nd 4 0",
     "cc0": f"{GIVEN} cc0 1 0",
+    "cc-by-name": f"{CC} 4 0",
+    "cc-by-sa-name": f"{CC} share[\\W_]?alike 4 0",
+    "cc-by-nc-name": f"{CC} non[\\W_]?commercial 4 0",
+    "cc-by-nc-sa-name": f"{CC} non[\\W_]?commercial share[\\W_]?alike 4 0",
+    "cc-by-nd-name": f"{CC} no[\\W_]?deriv(?:ative)?s 4 0",
+    "cc-by-nc-nd-name": f"{CC} non[\\W_]?commercial no[\\W_]?deriv(?:ative)?s 4 0",
     "reserved": "all rights reserved",
 }
+# Licences that a machine-readable line names by these identifiers.
+IDENTIFIERS = (
+    "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    "EPL-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense",
+)
+SENTENCES |= {f"spdx-{name}": f"spdx license identifier {re.sub('[^a-z0-9]', ' ', name.lower())}" for name in IDENTIFIERS}
 # Licence: the sentences that must follow one another, whatever other text stands between them.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
@@ -83,6 +119,35 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-ND-4.0", ("cc-by-nd",)),
     ("CC0-1.0", ("cc0",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("BSD-3-Clause", ("bsd3-notice",)),
+    ("BSD-3-Clause", ("bsd3-named",)),
+    ("BSD-2-Clause", ("bsd2-notice",)),
+    ("BSD-2-Clause", ("bsd2-named",)),
+    ("GPL-3.0", ("gpl3-short",)),
+    ("GPL-3.0", ("gpl3-title",)),
+    ("GPL-2.0", ("gpl2-notice",)),
+    ("GPL-2.0", ("gpl2-short",)),
+    ("GPL-2.0", ("gpl2-title",)),
+    ("LGPL-3.0", ("lgpl3-notice",)),
+    ("LGPL-2.1", ("lgpl21-notice",)),
+    ("AGPL-3.0", ("agpl3-notice",)),
+    ("MPL-2.0", ("mpl2-named",)),
+    ("MPL-2.0", ("mpl2-title",)),
+    ("EPL-2.0", ("epl2-notice",)),
+    ("EPL-2.0", ("epl2-made",)),
+    ("EPL-1.0", ("epl1-notice",)),
+    ("EPL-1.0", ("epl1-made",)),
+    ("BSL-1.0", ("boost-notice",)),
+    ("BSL-1.0", ("boost-title",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC-BY-4.0", ("cc-by-name",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
+    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-name",)),
+    ("CC-BY-ND-4.0", ("cc-by-nd-name",)),
+    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd-name",)),
+    *((name, (f"spdx-{name}",)) for name in IDENTIFIERS),
     ("Proprietary", ("reserved",)),
 )
 

@@ -203,9 +203,7 @@ SELECT year, class_id, n, 100.0 * n / sum(n) OVER (PARTITION BY year) AS pct FRO
 def class_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each field's yearly share with time (linear) and with the cubed year index."""
     shares = class_share_by_year(spark, data_dir)
-    years = shares.select("year").distinct()
-    idx = years.select("year", F.row_number().over(Window.orderBy("year")).alias("_i"))
-    s = shares.join(idx, "year")
+    s = shares.withColumn("_i", F.dense_rank().over(Window.orderBy("year")))  # one row per field and year
     cube = F.pow(F.col("_i").cast("double"), 3)
     return s.groupBy("class_id").agg(
         F.count(F.lit(1)).alias("n_years"),
@@ -228,12 +226,9 @@ FROM s GROUP BY 1
 def class_extremes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` fields most over- and under-represented on flagged teams."""
     c = flagged_team_class_contrast(spark, data_dir).select("class_id", "difference")
-    top = c.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("difference"), "class_id"))).withColumn(
-        "end", F.lit("top"))
-    bottom = c.withColumn("rank", F.row_number().over(Window.orderBy(F.asc("difference"), "class_id"))).withColumn(
-        "end", F.lit("bottom"))
-    out = top.filter(F.col("rank") <= k).unionByName(bottom.filter(F.col("rank") <= k))
-    return out.select("end", F.col("rank").cast("int"), "class_id", "difference")
+    rank = lambda end, order: F.struct(F.lit(end).alias("end"), F.row_number().over(Window.orderBy(order, "class_id")).alias("rank"))
+    ranked = c.withColumn("_r", F.array(rank("top", F.desc("difference")), rank("bottom", F.asc("difference"))))
+    return ranked.select(F.explode("_r").alias("_r"), "class_id", "difference").select("_r.*", "class_id", "difference").filter(F.col("rank") <= k)
 
 
 

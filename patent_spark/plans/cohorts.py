@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patent_spark.functions import columns as C
 from patent_spark.operators import cohorts, contrast, stats
+from patent_spark.operators.search import search_entities
 from patent_spark.sources.tables import checkpointed, new_output_dir, read_table
 
 
@@ -155,14 +156,21 @@ FROM k LEFT JOIN s ON s.id = k.given
 """
 
 
-def nested_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per patent with sorted lists of its inventors, assignees and CPC groups."""
-    patents = _t(spark, data_dir, "patent").select(F.col("id").alias("patent_id"), "date", "title")
-    inventors = _t(spark, data_dir, "patent_inventor").select(
+def nested_patents(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per patent with sorted lists of its inventors, assignees and CPC groups.
+
+    With ``only``, a table of ``patent_id``, other patents and their children are left out before nesting.
+    """
+    def part(name: str, key: str = "patent_id") -> DataFrame:
+        rows = _t(spark, data_dir, name).withColumnRenamed(key, "patent_id")
+        return rows if only is None else rows.join(only, "patent_id", "left_semi")
+
+    patents = part("patent", "id").select("patent_id", "date", "title")
+    inventors = part("patent_inventor").select(
         "patent_id", F.struct(F.col("sequence"), F.col("inventor_id")).alias("v")).distinct()
-    assignees = _t(spark, data_dir, "rawassignee").select(
+    assignees = part("rawassignee").select(
         "patent_id", F.struct(F.col("sequence"), F.col("organization")).alias("v"))
-    classes = _t(spark, data_dir, "cpc_current").select("patent_id", F.col("group_id").alias("v")).distinct()
+    classes = part("cpc_current").select("patent_id", F.col("group_id").alias("v")).distinct()
     return cohorts.nest_children(patents, "patent_id",
                                  {"inventors": inventors, "assignees": assignees, "classes": classes})
 
@@ -184,11 +192,9 @@ LEFT JOIN cls ON cls.patent_id = p.id
 
 def entity_search(spark: SparkSession, data_dir: str, prefix: str = "H0", matched_only: bool = True) -> DataFrame:
     """Nested patents with a CPC group starting with ``prefix``; optionally only the matching groups."""
-    nested = nested_patents(spark, data_dir)
-    hit = F.exists("classes", lambda c: c.startswith(prefix))
-    classes = F.filter("classes", lambda c: c.startswith(prefix)) if matched_only else F.col("classes")
-    return nested.filter(hit).select("patent_id", "date", classes.alias("classes"),
-                                     F.size("inventors").alias("n_inventors"))
+    found = _t(spark, data_dir, "cpc_current").filter(F.col("group_id").startswith(prefix)).select("patent_id").distinct()
+    matches = search_entities(nested_patents(spark, data_dir, found), "classes", lambda c: c.startswith(prefix), matched_only=matched_only)
+    return matches.select("patent_id", "date", "classes", F.size("inventors").alias("n_inventors"))
 
 
 ENTITY_SEARCH_SQL = "SELECT patent_id, date, list_filter(classes, lambda c: starts_with(c, 'H0')) AS classes, len(inventors)::INTEGER AS n_inventors FROM (" + NESTED_PATENTS_SQL + ") q WHERE len(list_filter(classes, lambda c: starts_with(c, 'H0'))) > 0"

@@ -12,7 +12,7 @@ from patent_spark.functions.text import tokens
 from patent_spark.operators import stats, timeline
 from patent_spark.sources import exam_records as X
 from patent_spark.sources.files import export
-from patent_spark.sources.tables import new_output_dir, read_table
+from patent_spark.sources.tables import new_output_dir, read_table, stored
 
 
 def _records(spark, data_dir):
@@ -221,15 +221,13 @@ FROM rows
 
 
 def build_application_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current(spark, data_dir)
-    inv = X.inventor_rows(cur, outer=True)
+    cur = stored(current(spark, data_dir), "current_records")
     spans = timeline.event_spans(X.event_rows(cur))
     timing = timeline.timing_summary(cur.select("application_number"), spans)
     m = "patentCaseMetadata"
     classes = F.col(f"{m}.patentClassificationBag.cpcClassificationBagOrIPCClassificationOrECLAClassificationBag")
     joined_classes = F.array_join(classes, " ")
-    apps = cur.select(
-        "application_number",
+    facts = [
         C.iso_date(F.col(f"{m}.patentPublicationIdentification.publicationDate")).alias("publication_date"),
         F.col(f"{m}.groupArtUnitNumber.value").alias("art_unit"),
         F.col(f"{m}.applicationStatusCategory").alias("status"),
@@ -237,8 +235,8 @@ def build_application_inventors(spark: SparkSession, data_dir: str) -> DataFrame
         F.col(f"{m}.businessEntityStatusCategory").alias("entity_size"),
         F.coalesce(F.col(f"{m}.firstInventorToFileIndicator"), F.lit("false")).alias("first_to_file"),
         F.when(F.size(classes) > 0, joined_classes).alias("classification"),
-    )
-    out = inv.join(apps, "application_number", "inner").join(timing, "application_number", "left")
+    ]
+    out = X.inventor_rows(cur, outer=True, facts=facts).join(timing, "application_number", "left")
     return out.select(
         "guid", "application_number", "position", "first_name", "middle_name", "last_name",
         C.full_name("first_name", "middle_name", "last_name").alias("full_name"),
@@ -299,11 +297,11 @@ def grouped_export(spark: SparkSession, data_dir: str, output: str | None = None
     """Export application-inventor rows as gzip CSV, one folder per art unit (``NA`` when missing).
 
     Files carry a header line and ``NA`` for NULL. Returns the exported rows
-    with their ``file_group``.
+    with their ``file_group``, computed once for both.
     """
     path = output or new_output_dir(spark, "grouped_export")
-    rows = build_application_inventors(spark, data_dir).select(
-        *EXPORT_COLUMNS, F.coalesce(F.col("art_unit"), F.lit("NA")).alias("file_group"))
+    rows = stored(build_application_inventors(spark, data_dir).select(
+        *EXPORT_COLUMNS, F.coalesce(F.col("art_unit"), F.lit("NA")).alias("file_group")), "exported_rows")
     export(rows, path, fmt="csv", by="file_group")
     return rows
 
@@ -383,11 +381,11 @@ def min_match_search(spark: SparkSession, data_dir: str,
     m = "patentCaseMetadata"
     classes = F.coalesce(F.col(f"{m}.patentClassificationBag.cpcClassificationBagOrIPCClassificationOrECLAClassificationBag"),
                          F.array().cast("array<string>"))
-    cities = X.inventor_rows(cur).groupBy("application_number").agg(F.collect_list("city").alias("_cities"))
+    cities = F.transform(X.inventor_contacts(), lambda contact: contact["cityName"])
     text = F.concat_ws(" ", F.col(f"{m}.applicationStatusCategory"), F.array_join(classes, " "),
-                       F.array_join(F.coalesce(F.col("_cities"), F.array().cast("array<string>")), " "))
+                       F.array_join(cities, " "))
     need = math.ceil(fraction * len(terms))
-    rows = cur.join(cities, "application_number", "left").select(
+    rows = cur.select(
         "application_number",
         F.size(F.array_intersect(F.array_distinct(tokens(text)), F.array(*[F.lit(t) for t in terms])))
         .cast("int").alias("n_matched"))

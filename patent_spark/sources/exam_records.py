@@ -10,6 +10,8 @@ by application number, which later per-application steps reuse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,27 +99,32 @@ def publication_guid(c: Column) -> Column:
     return F.coalesce(F.regexp_replace(c, r"^(.*?)-?([0-9]+)-?", "$1-$2-"), F.lit(""))
 
 
-def inventor_rows(current: DataFrame, outer: bool = False) -> DataFrame:
+def inventor_contacts() -> Column:
+    """Every contact of every inventor of a record, in stored order."""
+    bags = F.col(f"{META}.partyBag.applicantBagOrInventorBagOrOwnerBag")
+    inventors = F.flatten(F.transform(
+        F.filter(F.coalesce(bags, F.array()), lambda b: b["inventorOrDeceasedInventor"].isNotNull()),
+        lambda b: b["inventorOrDeceasedInventor"]))
+    return F.flatten(F.transform(inventors, lambda i: F.coalesce(i["contactOrPublicationContact"], F.array())))
+
+
+def inventor_rows(current: DataFrame, outer: bool = False, facts: Sequence[Column] = ()) -> DataFrame:
     """Inventor contacts of current records, one row each in stored order.
 
     For every party bag with an inventor list, each inventor and each of
     its contacts gives a row with the contact's first structured name.
     ``position`` is 1-based across the record. With ``outer`` an
     application without inventors keeps one row with NULL names at
-    position 0.
+    position 0. ``facts`` are columns of the record to repeat on each of its rows.
     """
-    bags = F.col(f"{META}.partyBag.applicantBagOrInventorBagOrOwnerBag")
-    inventors = F.flatten(F.transform(
-        F.filter(F.coalesce(bags, F.array()), lambda b: b["inventorOrDeceasedInventor"].isNotNull()),
-        lambda b: b["inventorOrDeceasedInventor"]))
-    contacts = F.flatten(F.transform(inventors, lambda i: F.coalesce(i["contactOrPublicationContact"], F.array())))
     base = current.select(
         publication_guid(F.col(f"{META}.patentPublicationIdentification.publicationNumber")).alias("guid"),
         "application_number",
-        contacts.alias("_contacts"),
+        inventor_contacts().alias("_contacts"),
+        F.struct(F.lit(0).alias("_"), *facts).alias("_facts"),
     )
     explode = F.posexplode_outer if outer else F.posexplode
-    rows = base.select("guid", "application_number", explode("_contacts").alias("_p", "_c"))
+    rows = base.select("guid", "application_number", "_facts", explode("_contacts").alias("_p", "_c"))
     name = F.get(F.col("_c.name.personNameOrOrganizationNameOrEntityName"), 0)["personStructuredName"]
     return rows.select(
         "guid", "application_number",
@@ -128,4 +135,5 @@ def inventor_rows(current: DataFrame, outer: bool = False) -> DataFrame:
         F.col("_c.countryCode").alias("country"),
         F.col("_c.geographicRegionName.value").alias("state"),
         F.col("_c.cityName").alias("city"),
-    )
+        "_facts.*",
+    ).drop("_")

@@ -79,16 +79,17 @@ def prevalence_contrast(members: DataFrame, assignments: DataFrame, member: str,
 
 
 def crosstab_percent(df: DataFrame, row: str, col: str, normalize: str = "column",
-                     distinct: str | None = None) -> DataFrame:
+                     distinct: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Contingency table of ``row`` by ``col`` with counts and percents.
 
     ``normalize="column"`` divides by the column total (each group sums to
-    100); ``"row"`` by the row total. Only non-empty cells are returned.
+    100); ``"row"`` by the row total. With ``by``, such as a year, every value of
+    those columns has a table and totals of its own. Only non-empty cells are returned.
     """
     counter = F.count_distinct(distinct) if distinct else F.count(F.lit(1))
-    cells = df.groupBy(row, col).agg(counter.alias("n"))
-    by = col if normalize == "column" else row
-    return cells.withColumn("pct", _pct(F.col("n"), F.sum("n").over(Window.partitionBy(by))))
+    cells = df.groupBy(*by, row, col).agg(counter.alias("n"))
+    whole = Window.partitionBy(*by, col if normalize == "column" else row)
+    return cells.withColumn("pct", _pct(F.col("n"), F.sum("n").over(whole)))
 
 
 def share_by_period(df: DataFrame, period: str, category: str, doc: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patent_spark.functions.columns import application_digits, normalize_guid
 from patent_spark.operators import stats
 from patent_spark.operators.cohorts import distinct_links, lookup
-from patent_spark.operators.contrast import with_percents
+from patent_spark.operators.contrast import crosstab_percent, with_percents
 from patent_spark.operators.text import sparse_corr
 from patent_spark.plans import cohorts, exam, flows, office_actions, pages, search
 from patent_spark.sources.tables import checkpointed, new_output_dir, read_table
@@ -138,9 +138,10 @@ def entrant_field_balance(spark: SparkSession, data_dir: str, a: str = "6", b: s
     links = distinct_links(read_table(spark, data_dir, "patent_inventor")).join(fields.filter("field = _other"), "patent_id").join(patents, "patent_id")
     first = links.groupBy("inventor_id").agg(F.min_by(F.struct("date", "field"), F.struct("date", "patent_id")).alias("_f"))
     groups = _labels(spark, data_dir).filter(F.col("label").isin("F", "M")).select("inventor_id", F.when(F.col("label") == "F", "female").otherwise("male").alias("grp"))
-    counts = first.join(groups, "inventor_id").groupBy(F.year("_f.date").alias("year"), "grp").agg(
-        F.count_if(F.col("_f.field") == a).alias("n_a"), F.count_if(F.col("_f.field") == b).alias("n_b"))
-    return counts.withColumn("balance", 100.0 * (F.col("n_b") - F.col("n_a")) / (F.col("n_a") + F.col("n_b")))
+    entrants = first.join(groups, "inventor_id").select(F.year("_f.date").alias("year"), "grp", F.col("_f.field").alias("field"))
+    cells = crosstab_percent(entrants, "field", "grp", by=["year"])
+    of = lambda field, c: F.sum(F.when(F.col("field") == field, F.col(c)).otherwise(0))
+    return cells.groupBy("year", "grp").agg(of(a, "n").alias("n_a"), of(b, "n").alias("n_b"), (of(b, "pct") - of(a, "pct")).alias("balance"))
 
 
 ENTRANT_FIELD_BALANCE_SQL = f"""

@@ -59,3 +59,12 @@ def test_distinct_partners_exact_with_large_teams(spark, mid_dir):
         docs.setdefault(r.inventor_id, []).append(r.patent_id)
     want = {k: len(teams[held[0]].union(*(teams[doc] for doc in held[1:]))) - 1 if len(held) > 1 else len(teams[held[0]]) - 1 for k, held in docs.items()}
     assert {r.inventor_id: r.n_partners for r in distinct_partners(links).collect()} == want
+
+
+def test_distinct_partners_combines_short_rows_without_sorting(spark):
+    from patent_spark.operators.cohorts import distinct_partners
+    links = spark.createDataFrame([("p1", "a"), ("p1", "b"), ("p2", "a"), ("p2", "c"), ("p2", "b"), ("p3", "d")], "patent_id string, inventor_id string")
+    partners = distinct_partners(links)
+    assert {r.inventor_id: r.n_partners for r in partners.collect()} == {"a": 2, "b": 2, "c": 2, "d": 0}
+    plan = partners._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -39,7 +39,7 @@ def citation_impact(spark: SparkSession, data_dir: str, window_days: int = FIVE_
     means = rows.filter("main_class IS NOT NULL").groupBy("main_class", "year").agg(F.avg("cites_5y").alias("class_year_mean"))
     last = patents.agg(F.max("granted").alias("_last"))
     return (rows.join(means, ["main_class", "year"], "left").join(_spread(received, "citation_id", "generality"), "patent_id", "left")
-            .join(_spread(made, "patent_id", "originality"), "patent_id", "left").join(F.broadcast(last)).select(
+            .join(_spread(made, "patent_id", "originality"), "patent_id", "left").withColumn("_last", last.scalar()).select(
                 "patent_id", "main_class", "year", "cites_5y", (F.datediff("_last", "granted") >= window_days).alias("complete"), "class_year_mean",
                 F.try_divide("cites_5y", "class_year_mean").alias("relative_impact"), "generality", "originality"))
 

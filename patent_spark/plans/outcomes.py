@@ -57,7 +57,7 @@ def art_unit_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _filed_applications(spark, data_dir).select(
         "art_unit", F.explode(F.array(change("filed", 1, 0), change("first_action", 0, 1))).alias("_c")).select("art_unit", "_c.*").filter("month IS NOT NULL")
     monthly = changes.groupBy("art_unit", "month").agg(F.sum("f").alias("f"), F.sum("a").alias("a"), F.sum("d").alias("d"))
-    units = monthly.groupBy("art_unit").agg(F.min("month").alias("_first")).join(F.broadcast(last)).filter(F.col("_first") <= month("_last"))
+    units = monthly.groupBy("art_unit").agg(F.min("month").alias("_first")).withColumn("_last", last.scalar()).filter(F.col("_first") <= month("_last"))
     months = units.select("art_unit", F.explode(F.sequence("_first", month("_last"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     so_far = Window.partitionBy("art_unit").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     none = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
